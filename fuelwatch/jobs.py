@@ -22,8 +22,12 @@ from fuelwatch.operators import reports as R
 from fuelwatch.operators import stations as S
 from fuelwatch.operators import status as ST
 from fuelwatch.operators.marts import Marts
+from fuelwatch.operators import merge as MG
+from fuelwatch.plans.loads import DEFAULT_BASE_URLS, ArchiveInputs, apply_load, journal_view
+from fuelwatch.session import new_job_dir
 from fuelwatch.sources import archive
 from fuelwatch.sources.tables import Tables
+from fuelwatch.sources.warehouse import Warehouse
 
 # The moment the status-page health check is evaluated at, unless given.
 DEFAULT_NOW = dt.datetime(2025, 4, 25, tzinfo=dt.timezone.utc)
@@ -237,3 +241,144 @@ def status_page_summary(spark: SparkSession, root: str, now: dt.datetime = DEFAU
     t = Tables(spark, root)
     return status_summary(spark, t.feed_sources, t.product_catalog, t.price_history,
                           t.load_runs, now)
+
+
+# ---------------------------------------------------------------- loads and merges
+
+# Drops the single-drop jobs load unless told otherwise.
+DEFAULT_STATION_DROP = dt.date(2025, 6, 2)
+DEFAULT_BULLETIN_DROP = dt.date(2026, 4, 13)
+
+SNAPSHOT_COLUMNS = ["source", "external_id", "collected_at", "price_eur", "price_pre_tax_eur"]
+JOURNAL_COLUMNS = ["drop_date", "source", "status", "items_ok", "items_failed"]
+
+
+def archive_inputs(spark: SparkSession, root: str) -> ArchiveInputs:
+    t = Tables(spark, root)
+    return ArchiveInputs(t.raw_files, t.station_feed, t.bulletin_cells)
+
+
+def new_warehouse(spark: SparkSession, root: str, with_stored: bool) -> Warehouse:
+    """A warehouse in a fresh folder under the shared folder, empty or holding the stored tables."""
+    wh = Warehouse(spark, new_job_dir(spark, "warehouse"))
+    if with_stored:
+        t = Tables(spark, root)
+        wh.import_stored(t.feed_sources, t.product_catalog, t.price_history, t.load_runs)
+    return wh
+
+
+def _one_drop(spark: SparkSession, root: str, drop_date: dt.date, source: str) -> DataFrame:
+    listing = Tables(spark, root).raw_files
+    return archive.raw_drop_scan(listing).where(
+        (F.col("drop_date") == F.lit(drop_date)) & (F.col("source") == source))
+
+
+def replay_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild snapshots from the whole archive into empty tables."""
+    wh = new_warehouse(spark, root, with_stored=False)
+    apply_load(spark, wh, archive_inputs(spark, root))
+    return wh.snapshot_keys().select(*SNAPSHOT_COLUMNS)
+
+
+def replay_products(spark: SparkSession, root: str) -> DataFrame:
+    """The product table a full archive replay leaves."""
+    wh = new_warehouse(spark, root, with_stored=False)
+    apply_load(spark, wh, archive_inputs(spark, root))
+    return wh.product_keys().drop("first_seen_at")
+
+
+def run_journal(spark: SparkSession, root: str) -> DataFrame:
+    """Journal rows of a full archive replay, in processing order."""
+    wh = new_warehouse(spark, root, with_stored=False)
+    result = apply_load(spark, wh, archive_inputs(spark, root))
+    return journal_view(wh, result.load_id)
+
+
+def merge_archive_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every archive drop onto the stored tables."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    apply_load(spark, wh, archive_inputs(spark, root))
+    return wh.snapshot_keys().select(*SNAPSHOT_COLUMNS)
+
+
+def load_station_feed(spark: SparkSession, root: str,
+                      drop_date: dt.date = DEFAULT_STATION_DROP) -> DataFrame:
+    """Load one station drop onto the stored tables; the journal row it appends."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    result = apply_load(spark, wh, archive_inputs(spark, root),
+                        drops=_one_drop(spark, root, drop_date, K.STATION_SOURCE))
+    return journal_view(wh, result.load_id).select(*JOURNAL_COLUMNS)
+
+
+def load_bulletin(spark: SparkSession, root: str,
+                  drop_date: dt.date = DEFAULT_BULLETIN_DROP) -> DataFrame:
+    """Load one bulletin workbook onto the stored tables; the journal row it appends."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    result = apply_load(spark, wh, archive_inputs(spark, root),
+                        drops=_one_drop(spark, root, drop_date, K.BULLETIN_SOURCE))
+    return journal_view(wh, result.load_id).select(*JOURNAL_COLUMNS)
+
+
+def upsert_products(spark: SparkSession, root: str,
+                    drop_date: dt.date = DEFAULT_STATION_DROP) -> DataFrame:
+    """The catalog after merging one station drop's products."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    apply_load(spark, wh, archive_inputs(spark, root),
+               drops=_one_drop(spark, root, drop_date, K.STATION_SOURCE))
+    return wh.product_keys()
+
+
+def upsert_snapshots(spark: SparkSession, root: str,
+                     drop_date: dt.date = DEFAULT_STATION_DROP) -> DataFrame:
+    """Price history after merging one station drop's prices."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    apply_load(spark, wh, archive_inputs(spark, root),
+               drops=_one_drop(spark, root, drop_date, K.STATION_SOURCE))
+    return wh.snapshot_keys().select(*SNAPSHOT_COLUMNS, "is_available")
+
+
+def resolve_product_ids(spark: SparkSession, root: str,
+                        drop_date: dt.date = DEFAULT_STATION_DROP) -> DataFrame:
+    """Stored product id of each incoming priced station row of one drop (null if unknown)."""
+    t = Tables(spark, root)
+    incoming = (S.station_fuel_unpivot(t.station_feed)
+                .where(F.col("drop_date") == F.lit(drop_date)))
+    station_ids = t.feed_sources.where(F.col("name") == K.STATION_SOURCE).select(
+        F.col("id").alias("source_id"))
+    products = t.product_catalog.join(station_ids, "source_id", "left_semi")
+    return (incoming
+            .join(products.select("external_id", F.col("id").alias("product_id")),
+                  "external_id", "left")
+            .select("drop_date", "external_id", "price_eur", "product_id"))
+
+
+def ensure_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The sources table after adding any missing feed source."""
+    needed = [(name, K.SOURCE_KINDS[name], DEFAULT_BASE_URLS[name]) for name in K.SOURCE_KINDS]
+    return MG.ensure_sources(spark, Tables(spark, root).feed_sources, needed).select(
+        "name", "id", "kind", "base_url")
+
+
+def warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored tables into a warehouse, read them back and count their rows."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    frames = []
+    for name in ["sources", "products", "price_snapshots", "runs"]:
+        present = wh.exists(name)
+        frames.append(wh.read(name).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows", F.lit(present).alias("present")))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load new drops onto the warehouse, refresh the marts, summarise for the status page."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    apply_load(spark, wh, archive_inputs(spark, root))
+    sources, products, snapshots, runs = wh.stored_view()
+    Marts(sources, products, snapshots).register_views(spark).collect()
+    now = dt.datetime.now(dt.timezone.utc)
+    return status_summary(spark, sources, products, snapshots, runs, now).select(
+        "stations", "points", "days", "latest_date", "healthy", "status")

@@ -143,16 +143,17 @@ def latest_entry_per_station(feed: DataFrame) -> DataFrame:
             .select("source_path", "ideess", "e.*"))
 
 
-def priced_station_rows(feed: DataFrame, invalid_paths: DataFrame | None = None) -> DataFrame:
+def priced_station_rows(feed: DataFrame, exclude_invalid: bool = True) -> DataFrame:
     """Priced (drop, station, fuel) rows of valid drops, with the entry's attributes.
 
+    With ``exclude_invalid`` false the caller has already kept valid drops only.
     Columns: drop_date, source_path, list_pos, ideess, category, external_id,
     title, price_eur, attrs.
     """
-    if invalid_paths is None:
-        invalid_paths = invalid_station_drops(feed)
-    latest = latest_entry_per_station(
-        feed.join(invalid_paths.select("source_path"), "source_path", "left_anti"))
+    if exclude_invalid:
+        feed = feed.join(invalid_station_drops(feed).select("source_path"), "source_path",
+                         "left_anti")
+    latest = latest_entry_per_station(feed)
     fuels = F.array(*[
         F.struct(F.lit(category).alias("category"), F.col(field).alias("raw"))
         for category, field in K.STATION_FUELS
