@@ -23,6 +23,7 @@ from fuelwatch.operators import stations as S
 from fuelwatch.operators import status as ST
 from fuelwatch.operators.marts import Marts
 from fuelwatch.operators import merge as MG
+from fuelwatch.operators import quality as Q
 from fuelwatch.plans.loads import DEFAULT_BASE_URLS, ArchiveInputs, apply_load, journal_view
 from fuelwatch.session import new_job_dir
 from fuelwatch.sources import archive
@@ -382,3 +383,25 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     now = dt.datetime.now(dt.timezone.utc)
     return status_summary(spark, sources, products, snapshots, runs, now).select(
         "stations", "points", "days", "latest_date", "healthy", "status")
+
+
+# ---------------------------------------------------------------- quality and audit
+
+def constraint_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the warehouse rules in the stored tables, per table and rule."""
+    t = Tables(spark, root)
+    return Q.constraint_checks(spark, t.feed_sources, t.product_catalog, t.price_history,
+                               t.load_runs)
+
+
+def product_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Stored product keys split into owner and fuel, with their title check."""
+    t = Tables(spark, root)
+    return Q.product_keys(t.product_catalog, t.feed_sources)
+
+
+def rewritten_drop_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Archive drops that need a replay: never loaded, or rewritten after loading."""
+    t = Tables(spark, root)
+    return ST.rewritten_drop_audit(archive.raw_drop_scan(t.raw_files), t.load_runs,
+                                   t.feed_sources)

@@ -112,3 +112,22 @@ def status_page_summary(spark: SparkSession, sources: DataFrame, products: DataF
         latest_prices.select(F.count(F.lit(1))).scalar().alias("n_latest"),
         health.select("healthy").scalar().alias("healthy"),
         health.select("status").scalar().alias("status"))
+
+
+def rewritten_drop_audit(drops: DataFrame, runs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Drops never loaded successfully, or modified after their last successful load.
+
+    ``drops`` is the archive listing routed by :func:`raw_drop_scan`.
+    Columns: drop_date, source, path, modified_at, last_ok_start, reason.
+    """
+    last_ok = (runs.where(F.col("status") == "ok")
+               .join(sources.select(F.col("id").alias("source_id"),
+                                    F.col("name").alias("source")), "source_id", "inner")
+               .groupBy("drop_date", "source")
+               .agg(F.max("started_at").alias("last_ok_start")))
+    return (drops.join(last_ok, ["drop_date", "source"], "left")
+            .where(F.col("last_ok_start").isNull()
+                   | (F.col("modified_at") > F.col("last_ok_start")))
+            .select("drop_date", "source", "path", "modified_at", "last_ok_start",
+                    F.when(F.col("last_ok_start").isNull(), F.lit("never_loaded"))
+                    .otherwise(F.lit("changed_after_load")).alias("reason")))
