@@ -11,12 +11,21 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing white space in the Unicode sense (spaces, tabs, no-break spaces ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): ASCII controls and space, NEL,
+# no-break space, ogham space, the en/em-width spaces, line and paragraph
+# separators, narrow no-break, medium mathematical and ideographic spaces.
+_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_EDGE_SPACE = f"^{_SPACE}+|{_SPACE}+$"
+_BLANK = f"^{_SPACE}*$"
 # A feed price: ASCII digits with an optional decimal comma or point part.
 PRICE_TEXT = r"^[0-9]+([,.][0-9]+)?$"
+_PRICE_PADDED = f"^{_SPACE}*([0-9]+(?:[,.][0-9]+)?){_SPACE}*$"
 # A feed coordinate: optional sign, digits, optional decimal comma or point part.
 COORD_TEXT = r"^[+-]?[0-9]+([,.][0-9]+)?$"
+_COORD_PADDED = f"^{_SPACE}*([+-]?[0-9]+(?:[,.][0-9]+)?){_SPACE}*$"
+# Blank or well formed, in one match: what a loadable field may hold.
+_PRICE_OR_BLANK = f"^{_SPACE}*([0-9]+([,.][0-9]+)?)?{_SPACE}*$"
+_COORD_OR_BLANK = f"^{_SPACE}*([+-]?[0-9]+([,.][0-9]+)?)?{_SPACE}*$"
 
 _MILLI = Decimal("0.001")
 
@@ -28,30 +37,37 @@ def strip_space(raw: Column) -> Column:
 
 def price_status(raw: Column) -> Column:
     """'blank', 'ok' or 'garbage' for a raw price string; null for a null field."""
-    text = strip_space(raw)
     return (F.when(raw.isNull(), F.lit(None).cast("string"))
-            .when(text == "", F.lit("blank"))
-            .when(text.rlike(PRICE_TEXT), F.lit("ok"))
+            .when(raw.rlike(_BLANK), F.lit("blank"))
+            .when(raw.rlike(_PRICE_PADDED), F.lit("ok"))
             .otherwise(F.lit("garbage")))
 
 
+def price_is_garbage(raw: Column) -> Column:
+    """True for a price that is neither blank nor well formed (one regex match)."""
+    return raw.isNotNull() & ~raw.rlike(_PRICE_OR_BLANK)
+
+
+def _number_text(raw: Column, padded: str) -> Column:
+    """The number inside surrounding white space, decimal comma read as a point; '' if none."""
+    return F.translate(F.regexp_extract(raw, padded, 1), ",", ".")
+
+
 def parse_price(raw: Column) -> Column:
     """Price in EUR rounded to 3 decimals half away from zero; null unless well formed."""
-    text = strip_space(raw)
-    return F.when(text.rlike(PRICE_TEXT),
-                  F.regexp_replace(text, ",", ".").try_cast("decimal(10,3)"))
+    text = _number_text(raw, _PRICE_PADDED)
+    return F.when(text != "", text.try_cast("decimal(10,3)"))
 
 
 def coord_is_bad(raw: Column) -> Column:
     """True for a coordinate that is neither blank nor a number."""
-    text = strip_space(raw)
-    return raw.isNotNull() & (text != "") & ~text.rlike(COORD_TEXT)
+    return raw.isNotNull() & ~raw.rlike(_COORD_OR_BLANK)
 
 
 def parse_coord(raw: Column) -> Column:
     """Coordinate as the nearest double; null when blank, absent or malformed."""
-    text = strip_space(raw)
-    return F.when(text.rlike(COORD_TEXT), F.regexp_replace(text, ",", ".").cast("double"))
+    text = _number_text(raw, _COORD_PADDED)
+    return F.when(text != "", text.cast("double"))
 
 
 def per_litre(per_thousand: Column) -> Column:

@@ -19,9 +19,18 @@ from fuelwatch.schemas import ATTRS
 ENTRY_KEY = ["source_path", "list_pos"]
 
 
+# Raw fields the loader reads from an entry.
+USED_FIELDS = ["ideess", "rotulo", "provincia", "municipio", "direccion", "latitud",
+               "longitud_wgs84"] + [field for _, field in K.STATION_FUELS]
+
+
 def distinct_entries(feed: DataFrame) -> DataFrame:
-    """One row per entry: exact copies share ``(source_path, list_pos)``."""
-    return feed.dropDuplicates(ENTRY_KEY)
+    """One row per entry, with the fields the loader reads.
+
+    Exact copies share ``(source_path, list_pos)``; the shuffle is hashed on
+    that key and carries only the used columns.
+    """
+    return feed.select(*ENTRY_KEY, *USED_FIELDS).dropDuplicates(ENTRY_KEY)
 
 
 def with_drop_date(df: DataFrame, path_col: str = "source_path") -> DataFrame:
@@ -60,7 +69,7 @@ def _problems() -> Column:
     """Array of (field, problem, raw) structs describing what makes an entry unusable."""
     checks = []
     for _, field in K.STATION_FUELS:
-        checks.append(F.when(V.price_status(F.col(field)) == "garbage",
+        checks.append(F.when(V.price_is_garbage(F.col(field)),
                              F.struct(F.lit(field).alias("field"),
                                       F.lit("garbage_price").alias("problem"),
                                       F.col(field).alias("raw"))))
@@ -79,7 +88,14 @@ def _problems() -> Column:
 
 def entry_is_bad() -> Column:
     """True when an entry holds any problem listed by :func:`feed_quarantine`."""
-    return F.size(_problems()) > 0
+    bad = F.lit(False)
+    for _, field in K.STATION_FUELS:
+        bad = bad | V.price_is_garbage(F.col(field))
+    for field in K.REQUIRED_STATION_FIELDS:
+        bad = bad | F.col(field).isNull()
+    for field in K.COORD_FIELDS:
+        bad = bad | V.coord_is_bad(F.col(field))
+    return bad
 
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:
@@ -132,15 +148,14 @@ def station_attrs(feed: DataFrame) -> DataFrame:
 def latest_entry_per_station(feed: DataFrame) -> DataFrame:
     """Per drop document and station id, the entry at the highest list position.
 
-    ``max_by`` over a (drop, station) key is a partial aggregation, so the
-    shuffle carries at most one row per key per task, and no key is larger
-    than one station's entries in one document. Exact copies collapse here too.
+    A window partitioned by (document, station) keeps the first row by
+    descending position. The shuffle is hashed on that key, so it spreads
+    evenly: no key is larger than one station's entries in one document,
+    however large a brand, province or drop is. Exact copies collapse too.
     """
-    fields = [c for c in feed.columns if c not in ("source_path", "ideess")]
-    return (feed
-            .groupBy("source_path", "ideess")
-            .agg(F.max_by(F.struct(*fields), F.col("list_pos")).alias("e"))
-            .select("source_path", "ideess", "e.*"))
+    by_station = Window.partitionBy("source_path", "ideess").orderBy(F.col("list_pos").desc())
+    return (feed.withColumn("_rank", F.row_number().over(by_station))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def priced_station_rows(feed: DataFrame, exclude_invalid: bool = True) -> DataFrame:
@@ -150,6 +165,7 @@ def priced_station_rows(feed: DataFrame, exclude_invalid: bool = True) -> DataFr
     Columns: drop_date, source_path, list_pos, ideess, category, external_id,
     title, price_eur, attrs.
     """
+    feed = feed.select(*ENTRY_KEY, *USED_FIELDS)
     if exclude_invalid:
         feed = feed.join(invalid_station_drops(feed).select("source_path"), "source_path",
                          "left_anti")
@@ -161,14 +177,15 @@ def priced_station_rows(feed: DataFrame, exclude_invalid: bool = True) -> DataFr
     return (latest
             .select("source_path", "list_pos", "ideess", "rotulo", "municipio",
                     station_attrs_struct().alias("attrs"), F.inline(fuels))
-            .where(V.price_status(F.col("raw")) == "ok")
+            .where(F.col("raw").isNotNull())
+            .withColumn("price_eur", V.parse_price(F.col("raw")))
+            .where(F.col("price_eur").isNotNull())
             .select(K.drop_date(F.col("source_path")).alias("drop_date"),
                     "source_path", "list_pos", "ideess", "category",
                     K.station_key(F.col("ideess"), F.col("category")).alias("external_id"),
                     K.station_title(F.col("rotulo"), F.col("municipio"),
                                     F.col("category")).alias("title"),
-                    V.parse_price(F.col("raw")).alias("price_eur"),
-                    "attrs"))
+                    "price_eur", "attrs"))
 
 
 def station_fuel_unpivot(feed: DataFrame) -> DataFrame:

@@ -112,6 +112,15 @@ def drop_plan(inputs: ArchiveInputs) -> DataFrame:
         _order().alias("run_key"))
 
 
+def restrict(inputs: ArchiveInputs, drops: DataFrame) -> ArchiveInputs:
+    """Only the listed drop files and their contents (semi-joins on the path)."""
+    paths = drops.select("path").distinct()
+    by_source = paths.select(F.col("path").alias("source_path"))
+    return ArchiveInputs(inputs.listing.join(paths, "path", "left_semi"),
+                         inputs.feed.join(by_source, "source_path", "left_semi"),
+                         inputs.cells.join(by_source, "source_path", "left_semi"))
+
+
 def attempted_drops(plan: DataFrame) -> DataFrame:
     """Drops up to and including the first failed one, in processing order."""
     first_bad = plan.where(F.col("status") == "failed").select(F.min("run_key")).scalar()
@@ -125,19 +134,34 @@ def first_invalid(plan: DataFrame) -> tuple[dt.date, str, str] | None:
     return (row[0].drop_date, row[0].source, row[0].reason) if row else None
 
 
-def incoming_rows(inputs: ArchiveInputs, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Newest-wins products and snapshots of the applied drops, by source name.
+def applied_contents(inputs: ArchiveInputs, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Priced station rows and merged bulletin keys of the applied drops.
 
-    Products: source, external_id, category, title, attrs, drop_date.
-    Snapshots: source, external_id, collected_at, price_eur, price_pre_tax_eur, drop_date.
+    Station rows: drop_date, external_id, category, title, price_eur, attrs.
+    Bulletin rows: drop_date, external_id, country, category, week, with_tax, wo_tax.
     """
     station_paths = applied.where(F.col("source") == K.STATION_SOURCE).select(
         F.col("path").alias("source_path"))
     book_paths = applied.where(F.col("source") == K.BULLETIN_SOURCE).select(
         F.col("path").alias("source_path"))
-
     priced = S.priced_station_rows(
-        inputs.feed.join(station_paths, "source_path", "left_semi"), exclude_invalid=False)
+        inputs.feed.join(station_paths, "source_path", "left_semi"), exclude_invalid=False
+    ).select("drop_date", "external_id", "category", "title", "price_eur", "attrs")
+    merged = (B.tax_kind_merge(inputs.cells.join(book_paths, "source_path", "left_semi"))
+              .select("drop_date", F.concat("country", F.lit(":"), "category").alias("external_id"),
+                      "country", "category", "week", "with_tax", "wo_tax"))
+    return priced, merged
+
+
+def incoming_rows(priced: DataFrame, merged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Newest-wins products and snapshots of the applied drops, by source name.
+
+    Products: source, external_id, category, title, attrs, drop_date.
+    Snapshots: source, external_id, collected_at, price_eur, price_pre_tax_eur, drop_date.
+    Station snapshots are unique per (station, fuel, day) already and are not
+    shuffled; products and restated bulletin weeks keep their newest drop
+    through ``max_by``, which aggregates partially before its shuffle.
+    """
     st_snaps = priced.select(
         F.lit(K.STATION_SOURCE).alias("source"), "external_id",
         F.col("drop_date").alias("collected_at"), "price_eur",
@@ -147,25 +171,22 @@ def incoming_rows(inputs: ArchiveInputs, applied: DataFrame) -> tuple[DataFrame,
                    .agg(F.max_by(F.struct("category", "title", "attrs", "drop_date"),
                                  "drop_date").alias("p"))
                    .select(F.lit(K.STATION_SOURCE).alias("source"), "external_id", "p.*"))
-
-    merged = B.tax_kind_merge(inputs.cells.join(book_paths, "source_path", "left_semi"))
-    key = F.concat("country", F.lit(":"), "category")
+    country_attrs = F.struct(*[(F.col("p.country") if f.name == "country"
+                                else F.lit(None).cast(f.dataType)).alias(f.name)
+                               for f in ATTRS.fields])
     bl_products = (merged
-                   .groupBy(key.alias("external_id"))
+                   .groupBy("external_id")
                    .agg(F.max_by(F.struct("category", "country", "drop_date"), "drop_date")
                         .alias("p"))
                    .select(F.lit(K.BULLETIN_SOURCE).alias("source"), "external_id",
                            "p.category",
                            K.bulletin_title(F.col("p.country"), F.col("p.category")).alias("title"),
-                           F.struct(*[(F.col("p.country") if f.name == "country"
-                                       else F.lit(None).cast(f.dataType)).alias(f.name)
-                                      for f in ATTRS.fields]).alias("attrs"),
-                           "p.drop_date"))
-    gate = B.bulletin_snapshot_gate(merged).where(F.col("kept"))
-    bl_snaps = (gate
-                .groupBy(key.alias("external_id"), F.col("week").alias("collected_at"))
-                .agg(F.max_by(F.struct("price_eur", "price_pre_tax_eur", "drop_date"),
-                              "drop_date").alias("s"))
+                           country_attrs.alias("attrs"), "p.drop_date"))
+    bl_snaps = (merged.where(F.col("with_tax").isNotNull())
+                .groupBy("external_id", F.col("week").alias("collected_at"))
+                .agg(F.max_by(F.struct(F.col("with_tax").alias("price_eur"),
+                                       F.col("wo_tax").alias("price_pre_tax_eur"),
+                                       "drop_date"), "drop_date").alias("s"))
                 .select(F.lit(K.BULLETIN_SOURCE).alias("source"), "external_id",
                         "collected_at", "s.*"))
     return st_products.unionByName(bl_products), st_snaps.unionByName(bl_snaps)
@@ -198,10 +219,9 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
     """Load the listed drops (or the subset ``drops`` of the plan) into ``wh``."""
     started = dt.datetime.now(dt.timezone.utc)
     load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
-    plan = drop_plan(inputs)
     if drops is not None:
-        plan = plan.join(drops.select("path"), "path", "left_semi")
-    plan = _materialise(spark, wh, plan, f"plan-{load_id}")
+        inputs = restrict(inputs, drops)
+    plan = _materialise(spark, wh, drop_plan(inputs), f"plan-{load_id}")
     attempted = attempted_drops(plan)
     applied = attempted.where(F.col("status") == "ok")
     stop = first_invalid(plan)
@@ -220,8 +240,12 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
                                         F.col("name").alias("source"))
 
     # 2. products
-    in_products, in_snaps = incoming_rows(inputs, applied)
-    in_products = in_products.join(sources, "source", "inner").drop("source")
+    priced, merged = applied_contents(inputs, applied)
+    priced = _materialise(spark, wh, priced, f"priced-{load_id}")
+    merged = _materialise(spark, wh, merged, f"merged-{load_id}")
+    in_products, in_snaps = incoming_rows(priced, merged)
+    in_products = _materialise(spark, wh, in_products.join(sources, "source", "inner")
+                               .drop("source"), f"products-{load_id}")
     load_time = F.lit(started.replace(tzinfo=None)).cast("timestamp")
     touched = _touched(in_products, ["source_id"])
     if touched:

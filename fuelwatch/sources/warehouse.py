@@ -99,9 +99,17 @@ class Warehouse:
 
     # -------------------------------------------------------------- writes
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
+        """Cast to the declared schema and lay rows out for the write.
+
+        The rebalance hint hashes rows on the partition columns and lets
+        adaptive execution split oversized partitions and merge small ones,
+        so each table partition gets a few well-sized files, whether it holds
+        one week of a country or a month of every station.
+        """
         schema = WAREHOUSE_SCHEMAS[name]
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                           for f in schema.fields]).select(*_ORDER[name])
+        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                          for f in schema.fields]).select(*_ORDER[name])
+        return out.hint("rebalance", *PARTITIONS[name]) if PARTITIONS[name] else out
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Write the whole table (first write, or a table without partitions)."""
