@@ -25,7 +25,10 @@ from fuelwatch.operators.marts import Marts
 from fuelwatch.operators import merge as MG
 from fuelwatch.operators import quality as Q
 from fuelwatch.plans.loads import DEFAULT_BASE_URLS, ArchiveInputs, apply_load, journal_view
+from fuelwatch.schemas import INPUT_TABLES
 from fuelwatch.session import new_job_dir
+from fuelwatch.streaming.incremental import run_until_done, start_incremental_load
+from fuelwatch.streaming.national_avg import read_averages, start_national_avg
 from fuelwatch.sources import archive
 from fuelwatch.sources.tables import Tables
 from fuelwatch.sources.warehouse import Warehouse
@@ -405,3 +408,33 @@ def rewritten_drop_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ST.rewritten_drop_audit(archive.raw_drop_scan(t.raw_files), t.load_runs,
                                    t.feed_sources)
+
+
+# ---------------------------------------------------------------- streaming
+
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A file stream over one table of the folder: each new file is an arrival."""
+    return (spark.readStream.schema(INPUT_TABLES[name])
+            .option("pathGlobFilter", f"{name}.parquet")
+            .parquet(root))
+
+
+def incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load archive arrivals as a restartable stream onto the stored tables."""
+    t = Tables(spark, root)
+    wh = new_warehouse(spark, root, with_stored=True)
+    checkpoint = new_job_dir(spark, "incremental-checkpoint")
+    query = start_incremental_load(spark, table_stream(spark, root, "raw_files"),
+                                   t.station_feed, t.bulletin_cells, wh, checkpoint)
+    run_until_done(query)
+    return wh.snapshot_keys().select(*SNAPSHOT_COLUMNS)
+
+
+def streaming_national_avg(spark: SparkSession, root: str) -> DataFrame:
+    """National daily averages maintained from the feed read as a stream."""
+    state = new_job_dir(spark, "national-avg-state")
+    checkpoint = new_job_dir(spark, "national-avg-checkpoint")
+    query = start_national_avg(spark, table_stream(spark, root, "station_feed"), state,
+                               checkpoint)
+    query.awaitTermination()
+    return read_averages(spark, state)

@@ -65,12 +65,16 @@ class LoadResult:
     load_id: str
 
 
-def _order(date_col="drop_date", source_col="source"):
-    rank = F.when(F.col(source_col) == K.STATION_SOURCE, F.lit(0)).otherwise(F.lit(1))
-    return F.struct(F.col(date_col).alias("d"), rank.alias("r"))
+def _order(by_arrival: bool = False):
+    """Processing order: drop date, stations first; or arrival time, then that."""
+    rank = F.when(F.col("source") == K.STATION_SOURCE, F.lit(0)).otherwise(F.lit(1))
+    if by_arrival:
+        return F.struct(F.col("modified_at").alias("t"), F.col("drop_date").alias("d"),
+                        rank.alias("r"))
+    return F.struct(F.col("drop_date").alias("d"), rank.alias("r"))
 
 
-def drop_plan(inputs: ArchiveInputs) -> DataFrame:
+def drop_plan(inputs: ArchiveInputs, by_arrival: bool = False) -> DataFrame:
     """One row per drop file: validity and the counts its journal row reports.
 
     Columns: drop_date, source, path, modified_at, status ('ok' or 'failed'),
@@ -109,7 +113,7 @@ def drop_plan(inputs: ArchiveInputs) -> DataFrame:
          .otherwise(F.coalesce("_bl_ok", F.lit(0))).cast("bigint").alias("items_ok"),
         F.when(failed | is_station, F.lit(0)).otherwise(F.coalesce("_bl_failed", F.lit(0)))
          .cast("bigint").alias("items_failed"),
-        _order().alias("run_key"))
+        _order(by_arrival).alias("run_key"))
 
 
 def restrict(inputs: ArchiveInputs, drops: DataFrame) -> ArchiveInputs:
@@ -215,13 +219,19 @@ def _partition_filter(values: list[tuple], part_cols: list[str]):
 
 def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
                drops: DataFrame | None = None, load_id: str | None = None,
-               base_urls: dict[str, str] | None = None) -> LoadResult:
-    """Load the listed drops (or the subset ``drops`` of the plan) into ``wh``."""
+               base_urls: dict[str, str] | None = None, by_arrival: bool = False
+               ) -> LoadResult:
+    """Load the listed drops (or the subset ``drops`` of them) into ``wh``.
+
+    Drops are processed by date, stations first, unless ``by_arrival``
+    orders them by modification time (a stream of arriving files). Reusing a
+    ``load_id`` replaces that load's journal rows instead of adding more.
+    """
     started = dt.datetime.now(dt.timezone.utc)
     load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
     if drops is not None:
         inputs = restrict(inputs, drops)
-    plan = _materialise(spark, wh, drop_plan(inputs), f"plan-{load_id}")
+    plan = _materialise(spark, wh, drop_plan(inputs, by_arrival), f"plan-{load_id}")
     attempted = attempted_drops(plan)
     applied = attempted.where(F.col("status") == "ok")
     stop = first_invalid(plan)
