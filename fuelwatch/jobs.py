@@ -29,7 +29,7 @@ from fuelwatch.schemas import INPUT_TABLES
 from fuelwatch.session import new_job_dir
 from fuelwatch.streaming.incremental import run_until_done, start_incremental_load
 from fuelwatch.streaming.national_avg import read_averages, start_national_avg
-from fuelwatch.sources import archive
+from fuelwatch.sources import archive, pages
 from fuelwatch.sources.tables import Tables
 from fuelwatch.sources.warehouse import Warehouse
 
@@ -438,3 +438,8 @@ def streaming_national_avg(spark: SparkSession, root: str) -> DataFrame:
                                checkpoint)
     query.awaitTermination()
     return read_averages(spark, state)
+
+
+def history_link_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The history workbook URL of every fetched bulletin page (null when absent)."""
+    return pages.history_link_extract(Tables(spark, root).bulletin_pages)
