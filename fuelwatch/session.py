@@ -58,7 +58,7 @@ def shared_dir(spark: SparkSession) -> str:
     if found:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(found)
-        return found.rstrip("/")
+        return _plain_local(found).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="fuelwatch-")
@@ -67,9 +67,22 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def _plain_local(path: str) -> str:
+    """``file:`` URIs as plain paths; other schemes (hdfs:, s3a:, ...) unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def new_job_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the shared folder for one job run."""
+    """A fresh, uniquely named folder under the shared folder for one job run.
+
+    Local folders are created here; on a distributed file system Spark's
+    writers create them.
+    """
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if ":" not in path.split("/", 1)[0]:
         os.makedirs(path, exist_ok=True)
     return path
