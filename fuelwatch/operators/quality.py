@@ -53,6 +53,41 @@ def _missing_refs(child: DataFrame, fk: str, parent: DataFrame) -> Column:
     return orphans.select(F.count(F.lit(1))).scalar()
 
 
+def table_rules(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> list[Column]:
+    """Rule counts of one table as (table_name, rule, violations) struct columns.
+
+    ``parents`` holds the tables its foreign keys point to (``sources`` for
+    products and runs, ``products`` for snapshots).
+    """
+    required = [f.name for f in _COLUMNS[name].fields if f.name not in NULLABLE.get(name, ())]
+    any_null = F.lit(False)
+    for col in required:
+        any_null = any_null | F.col(col).isNull()
+    # Row-level rules (nulls, lengths) are counted together in one pass.
+    row_counts = {"not_null": F.count_if(any_null)}
+    for col, limit in MAX_LENGTHS.get(name, {}).items():
+        row_counts[f"len_{col}"] = F.count_if(F.char_length(col) > limit)
+    per_row = df.agg(F.struct(*[c.alias(k) for k, c in row_counts.items()])).scalar()
+    rules = [_rule(name, "pk_id", _duplicate_rows(df, ["id"])),
+             _rule(name, "not_null", per_row.getField("not_null"))]
+    if name == "sources":
+        rules.append(_rule(name, "unique_name", _shared_rows(df, ["name"])))
+    if name == "products":
+        rules.append(_rule(name, "unique_source_external_id",
+                           _shared_rows(df, ["source_id", "external_id"])))
+        rules.append(_rule(name, "fk_source", _missing_refs(df, "source_id", parents["sources"])))
+    if name == "price_snapshots":
+        rules.append(_rule(name, "unique_product_date",
+                           _shared_rows(df, ["product_id", "collected_at"])))
+        rules.append(_rule(name, "fk_product",
+                           _missing_refs(df, "product_id", parents["products"])))
+    if name == "runs":
+        rules.append(_rule(name, "fk_source", _missing_refs(df, "source_id", parents["sources"])))
+    for col in MAX_LENGTHS.get(name, {}):
+        rules.append(_rule(name, f"len_{col}", per_row.getField(f"len_{col}")))
+    return rules
+
+
 def constraint_checks(spark, sources: DataFrame, products: DataFrame, snapshots: DataFrame,
                       runs: DataFrame) -> DataFrame:
     """Violations per (table, rule); 0 when none. Columns: table_name, rule, violations.
@@ -61,34 +96,19 @@ def constraint_checks(spark, sources: DataFrame, products: DataFrame, snapshots:
     before their shuffle); the rules are gathered into one row of scalar
     subqueries and exploded.
     """
-    tables = {"sources": sources, "products": products, "price_snapshots": snapshots,
-              "runs": runs}
+    parents = {"sources": sources, "products": products}
     rules = []
-    for name, df in tables.items():
-        rules.append(_rule(name, "pk_id", _duplicate_rows(df, ["id"])))
-        required = [f.name for f in _COLUMNS[name].fields if f.name not in NULLABLE.get(name, ())]
-        any_null = F.lit(False)
-        for col in required:
-            any_null = any_null | F.col(col).isNull()
-        rules.append(_rule(name, "not_null", df.select(F.count_if(any_null)).scalar()))
-        if name == "sources":
-            rules.append(_rule(name, "unique_name", _shared_rows(df, ["name"])))
-        if name == "products":
-            rules.append(_rule(name, "unique_source_external_id",
-                               _shared_rows(df, ["source_id", "external_id"])))
-            rules.append(_rule(name, "fk_source", _missing_refs(df, "source_id", sources)))
-        if name == "price_snapshots":
-            rules.append(_rule(name, "unique_product_date",
-                               _shared_rows(df, ["product_id", "collected_at"])))
-            rules.append(_rule(name, "fk_product", _missing_refs(df, "product_id", products)))
-        if name == "runs":
-            rules.append(_rule(name, "fk_source", _missing_refs(df, "source_id", sources)))
-        for col, limit in MAX_LENGTHS.get(name, {}).items():
-            rules.append(_rule(name, f"len_{col}",
-                               df.select(F.count_if(F.char_length(col) > limit)).scalar()))
+    for name, df in [("sources", sources), ("products", products),
+                     ("price_snapshots", snapshots), ("runs", runs)]:
+        rules += table_rules(name, df, parents)
     return spark.range(1).select(F.inline(F.array(*rules)))
 
 
+def check_table(spark, name: str, df: DataFrame, parents: dict[str, DataFrame]) -> None:
+    """Raise :class:`ConstraintViolation` when rows about to be written break a rule."""
+    require_clean(spark.range(1).select(F.inline(F.array(*table_rules(name, df, parents)))))
+
+
 def require_clean(checks: DataFrame) -> None:
     """Block a write: fail naming every rule with violations."""
     broken = checks.where(F.col("violations") > 0).collect()

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from fuelwatch.functions import keys as K
 from fuelwatch.operators import bulletin as B
 from fuelwatch.operators import merge as MG
+from fuelwatch.operators import quality as Q
 from fuelwatch.operators import stations as S
 from fuelwatch.schemas import ATTRS
 from fuelwatch.sources.archive import raw_drop_scan
@@ -260,7 +261,10 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
     touched = _touched(in_products, ["source_id"])
     if touched:
         stored = wh.read("products").where(_partition_filter(touched, ["source_id"]))
-        wh.replace_partitions("products", MG.upsert_products(stored, in_products, load_time))
+        staged = _materialise(spark, wh, MG.upsert_products(stored, in_products, load_time),
+                              f"merged-products-{load_id}")
+        Q.check_table(spark, "products", staged, {"sources": wh.read("sources")})
+        wh.replace_partitions("products", staged)
 
     # 3. snapshots, tied to product ids after the product merge
     products = wh.read("products")
@@ -272,7 +276,10 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
     if touched:
         stored = wh.read("price_snapshots").where(
             _partition_filter(touched, ["source_id", "period"]))
-        wh.replace_partitions("price_snapshots", MG.upsert_snapshots(stored, in_snaps))
+        staged = _materialise(spark, wh, MG.upsert_snapshots(stored, in_snaps),
+                              f"merged-snapshots-{load_id}")
+        Q.check_table(spark, "price_snapshots", staged, {"products": products})
+        wh.replace_partitions("price_snapshots", staged)
 
     # 4. journal: one row per attempted drop, ids after the current maximum
     finished = dt.datetime.now(dt.timezone.utc)
@@ -297,10 +304,11 @@ def journal_rows(wh: Warehouse, attempted: DataFrame, sources: DataFrame,
 
 
 def _materialise(spark: SparkSession, wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
-    """Write a small intermediate under the warehouse's scratch folder and read it back.
+    """Write an intermediate under the warehouse's scratch folder and read it back.
 
     This fixes the values (and cuts the lineage) of plans used by several
-    later steps, so they are computed once and survive lost executors.
+    later steps, so they are computed once and survive lost executors; a
+    staged merge result is also checked before it replaces table partitions.
     """
     path = f"{wh.root}/_scratch/{label}"
     df.write.mode("overwrite").parquet(path)
