@@ -118,12 +118,16 @@ def drop_plan(inputs: ArchiveInputs, by_arrival: bool = False) -> DataFrame:
 
 
 def restrict(inputs: ArchiveInputs, drops: DataFrame) -> ArchiveInputs:
-    """Only the listed drop files and their contents (semi-joins on the path)."""
-    paths = drops.select("path").distinct()
-    by_source = paths.select(F.col("path").alias("source_path"))
-    return ArchiveInputs(inputs.listing.join(paths, "path", "left_semi"),
-                         inputs.feed.join(by_source, "source_path", "left_semi"),
-                         inputs.cells.join(by_source, "source_path", "left_semi"))
+    """Only the listed drop files and their contents.
+
+    The requested drops are few (one load, or one stream batch), so their
+    paths become a literal ``IN`` filter that Parquet pushes into the scan and
+    uses to skip row groups of other drops.
+    """
+    paths = sorted({r.path for r in drops.select("path").distinct().collect()})
+    return ArchiveInputs(inputs.listing.where(F.col("path").isin(paths)),
+                         inputs.feed.where(F.col("source_path").isin(paths)),
+                         inputs.cells.where(F.col("source_path").isin(paths)))
 
 
 def attempted_drops(plan: DataFrame) -> DataFrame:
@@ -270,7 +274,8 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
     products = wh.read("products")
     in_snaps = (MG.resolve_product_ids(in_snaps.join(sources, "source", "inner"), products,
                                        strict=True)
-                .withColumn("period", period_of(F.col("collected_at"))))
+                .withColumn("period", period_of(F.col("collected_at"), F.col("source")))
+                .drop("source"))
     in_snaps = _materialise(spark, wh, in_snaps, f"incoming-{load_id}")
     touched = _touched(in_snaps, ["source_id", "period"])
     if touched:

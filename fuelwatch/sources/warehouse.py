@@ -5,7 +5,8 @@ Layout under one root folder:
 * ``sources``          small, rewritten whole when a source is added;
 * ``products``         partitioned by ``source_id``;
 * ``price_snapshots``  partitioned by ``source_id`` and ``period`` (month of
-  ``collected_at``), so a daily station load rewrites one month of one source;
+  ``collected_at`` for stations, year for the bulletin), so a daily station
+  load rewrites one month of one source;
 * ``runs``             the load journal, partitioned by ``load_id`` so that a
   retried load (or a replayed stream batch) replaces its own rows instead of
   adding copies.
@@ -51,9 +52,19 @@ STORED_NAMES = {"sources": "feed_sources", "products": "product_catalog",
                 "price_snapshots": "price_history", "runs": "load_runs"}
 
 
-def period_of(collected_at):
-    """Partition period of a snapshot: the first day of its month."""
-    return F.trunc(collected_at, "month")
+# Snapshot partition granularity per source: daily station prices by month,
+# the weekly bulletin (restated whole by every workbook) by year.
+PERIOD_UNITS = {"fuel_es": "month", "eu_bulletin": "year"}
+
+
+def period_of(collected_at, source):
+    """Partition period of a snapshot: the first day of its month or year."""
+    expr = None
+    for name, unit in PERIOD_UNITS.items():
+        cond = source == name
+        expr = (F.when(cond, F.trunc(collected_at, unit)) if expr is None
+                else expr.when(cond, F.trunc(collected_at, unit)))
+    return expr.otherwise(F.trunc(collected_at, "month"))
 
 
 def stable_id(*cols) -> F.Column:
@@ -145,11 +156,13 @@ class Warehouse:
         """Write stored tables (as a past load left them) into this warehouse."""
         self.replace("sources", sources)
         self.replace("products", products.withColumn("drop_date", F.lit(None).cast("date")))
-        owners = products.select(F.col("id").alias("product_id"), "source_id")
+        owners = (products.select(F.col("id").alias("product_id"), "source_id")
+                  .join(sources.select(F.col("id").alias("source_id"),
+                                       F.col("name").alias("_source")), "source_id", "left"))
         self.replace("price_snapshots",
                      snapshots.join(owners, "product_id", "left")
                      .withColumn("drop_date", F.lit(None).cast("date"))
-                     .withColumn("period", period_of(F.col("collected_at"))))
+                     .withColumn("period", period_of(F.col("collected_at"), F.col("_source"))))
         self.replace("runs", runs.withColumn("load_id", F.lit("stored")))
 
     def stored_view(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
