@@ -160,7 +160,8 @@ def attr_extract(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def latest_pump_prices(spark: SparkSession, root: str) -> DataFrame:
-    return R.latest_pump_prices(M.national_daily_avg(stored_marts(spark, root).station_facts))
+    facts = R.latest_day_facts(stored_marts(spark, root).station_facts)
+    return R.latest_pump_prices(M.national_daily_avg(facts))
 
 
 def latest_period(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +181,15 @@ def country_comparison(spark: SparkSession, root: str, fuel: str = "g95") -> Dat
 
 
 def province_extremes(spark: SparkSession, root: str, fuel: str = "g95", k: int = 5) -> DataFrame:
-    return R.province_extremes(stored_marts(spark, root).mart_regional_spread(), fuel, k)
+    # The spread mart's latest day is the latest station day; only that day is aggregated.
+    facts = R.latest_day_facts(stored_marts(spark, root).station_facts)
+    return R.province_extremes(M.mart_regional_spread(facts), fuel, k)
+
+
+def brand_price_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Brand mean minus national mean per fuel and day, with the brand's station share."""
+    facts = stored_marts(spark, root).station_facts
+    return R.brand_price_gap(M.brand_spread(facts), M.national_daily_avg(facts))
 
 
 def tax_share_ranking(spark: SparkSession, root: str, fuel: str = "g95") -> DataFrame:
@@ -235,7 +244,7 @@ def approx_coverage_stats(spark: SparkSession, root: str) -> DataFrame:
 def status_summary(spark: SparkSession, sources: DataFrame, products: DataFrame,
                    snapshots: DataFrame, runs: DataFrame, now) -> DataFrame:
     marts = Marts(sources, products, snapshots)
-    latest = R.latest_pump_prices(M.national_daily_avg(marts.station_facts))
+    latest = R.latest_pump_prices(M.national_daily_avg(R.latest_day_facts(marts.station_facts)))
     health = ST.load_health(ST.latest_run_per_source(ST.recent_runs(runs, sources)), now)
     return ST.status_page_summary(spark, sources, products, snapshots, latest, health)
 

@@ -59,6 +59,35 @@ def latest_pump_prices(national: DataFrame) -> DataFrame:
             .orderBy("category"))
 
 
+def latest_day_facts(station_facts: DataFrame) -> DataFrame:
+    """Station facts of the latest collected day only.
+
+    The latest day of any mart built from these facts is the latest
+    ``collected_at``; filtering the facts first means only that day is
+    aggregated, and the scalar-subquery filter reaches the snapshot scan.
+    """
+    return station_facts.where(
+        F.col("collected_at") == station_facts.select(F.max("collected_at")).scalar())
+
+
+def brand_price_gap(brand_spread: DataFrame, national: DataFrame) -> DataFrame:
+    """Each brand's mean price against the national mean, per fuel and day.
+
+    ``gap`` is brand mean minus national mean (positive: the brand is
+    dearer), ``share`` the brand's share of the day's priced stations.
+    Columns: name, category, price_date, avg_price_eur, national_price_eur,
+    gap, n_stations, share.
+    """
+    nat = national.select("category", "price_date",
+                          F.col("price_eur").alias("national_price_eur"), "n_products")
+    return (brand_spread.join(nat, ["category", "price_date"], "inner")
+            .select("name", "category", "price_date", "avg_price_eur", "national_price_eur",
+                    (F.col("avg_price_eur") - F.col("national_price_eur")).cast("decimal(11,3)")
+                    .alias("gap"),
+                    "n_stations",
+                    F.round(F.col("n_stations") / F.col("n_products"), 4).alias("share")))
+
+
 def country_price_history(price_history_mart: DataFrame, country: str = "ES") -> DataFrame:
     """One country's bulletin history, wide by fuel. Columns: price_date, g95, diesel."""
     rows = price_history_mart.where((F.col("series") == "eu_bulletin")
