@@ -16,7 +16,7 @@ WITH entries AS (
         ('direccion', direccion, 'required'),
         ('latitud', latitud, 'coord'),
         ('longitud_wgs84', longitud_wgs84, 'coord')) AS f(field, raw, kind)
-), judged AS (
+), checked AS (
     SELECT *, regexp_replace(raw, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') AS t FROM checks
 )
 SELECT CAST(regexp_extract(source_path, '^raw/([^/]+)/', 1) AS DATE) AS drop_date,
@@ -24,7 +24,7 @@ SELECT CAST(regexp_extract(source_path, '^raw/([^/]+)/', 1) AS DATE) AS drop_dat
        CASE kind WHEN 'price' THEN 'garbage_price' WHEN 'required' THEN 'missing_field'
                  ELSE 'bad_coordinate' END AS problem,
        CASE WHEN kind = 'required' THEN NULL ELSE raw END AS raw
-FROM judged
+FROM checked
 WHERE (kind = 'price' AND raw IS NOT NULL AND t <> ''
        AND NOT regexp_full_match(t, '[0-9]+([,.][0-9]+)?'))
    OR (kind = 'required' AND raw IS NULL)

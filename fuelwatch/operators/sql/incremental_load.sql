@@ -78,7 +78,7 @@ FROM priced
            path, content_keys
     FROM raw_files
     WHERE regexp_full_match(path, 'raw/[^/]+/(fuel_es\.json\.gz|eu_bulletin_history\.xlsx)')
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN source = 'fuel_es' THEN
                    NOT coalesce(list_contains(content_keys, 'ListaEESSPrecio'), false)
                    OR path IN (SELECT source_path FROM bad)
@@ -88,8 +88,8 @@ FROM priced
               drop_date::VARCHAR || CASE source WHEN 'fuel_es' THEN '0' ELSE '1' END AS run_key
     FROM drops
 ), applied AS (
-    SELECT * FROM judged
-    WHERE run_key < coalesce((SELECT min(run_key) FROM judged WHERE failed), '9999')
+    SELECT * FROM checked
+    WHERE run_key < coalesce((SELECT min(run_key) FROM checked WHERE failed), '9999')
 ), station_snaps AS (
     SELECT 'fuel_es' AS source, external_id, drop_date AS collected_at, price_eur,
            CAST(NULL AS DECIMAL(10, 3)) AS price_pre_tax_eur

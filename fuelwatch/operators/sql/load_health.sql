@@ -6,10 +6,10 @@ WITH recent AS (
 ), latest AS (
     SELECT name, arg_max(started_at, id) AS started_at, arg_max(status, id) AS status
     FROM recent GROUP BY name
-), verdict AS (
+), outcome AS (
     SELECT count(*) > 0 AND coalesce(bool_and(status = 'ok'
                AND TIMESTAMPTZ '2025-04-25 00:00:00+00' - started_at < INTERVAL 3 DAY), false)
            AS healthy
     FROM latest
 )
-SELECT healthy, CASE WHEN healthy THEN 'OPERATIONAL' ELSE 'STALE' END AS status FROM verdict
+SELECT healthy, CASE WHEN healthy THEN 'OPERATIONAL' ELSE 'STALE' END AS status FROM outcome

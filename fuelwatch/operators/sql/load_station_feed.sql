@@ -22,7 +22,7 @@ WITH bad AS (
         (precio_gasolina_98_e5), (precio_gasoleo_a)) AS f(raw)
     WHERE regexp_full_match(regexp_replace(raw, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g'),
                             '[0-9]+([,.][0-9]+)?')
-), verdict AS (
+), outcome AS (
     SELECT ('raw/2025-06-02/fuel_es.json.gz' IN (SELECT source_path FROM bad)) OR NOT coalesce((
         SELECT list_contains(content_keys, 'ListaEESSPrecio') FROM raw_files
         WHERE path = 'raw/2025-06-02/fuel_es.json.gz'), false) AS failed
@@ -31,4 +31,4 @@ SELECT DATE '2025-06-02' AS drop_date, 'fuel_es' AS source,
        CASE WHEN failed THEN 'failed' ELSE 'ok' END AS status,
        CASE WHEN failed THEN 0 ELSE (SELECT n FROM pairs) END AS items_ok,
        0 AS items_failed
-FROM verdict
+FROM outcome
