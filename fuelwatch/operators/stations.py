@@ -200,9 +200,13 @@ def priced_pair_counts(feed: DataFrame) -> DataFrame:
     A station repeated at another list position counts again; an exact copy
     counts once. Columns: source_path, items_ok.
     """
-    return (normalize_prices(feed)
-            .where(F.col("status") == "ok")
-            .groupBy("source_path").agg(F.count(F.lit(1)).alias("items_ok")))
+    priced = sum((F.col(field).isNotNull() & V.parse_price(F.col(field)).isNotNull()).cast("int")
+                 for _, field in K.STATION_FUELS)
+    # Copies of an entry are identical, so max over (document, position) counts them once;
+    # only three narrow columns are shuffled, partially aggregated first.
+    per_entry = (feed.groupBy("source_path", "list_pos")
+                 .agg(F.max(priced).alias("n")))
+    return per_entry.groupBy("source_path").agg(F.sum("n").cast("bigint").alias("items_ok"))
 
 
 def station_rebrands(feed: DataFrame) -> DataFrame:

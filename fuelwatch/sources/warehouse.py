@@ -4,9 +4,9 @@ Layout under one root folder:
 
 * ``sources``          small, rewritten whole when a source is added;
 * ``products``         partitioned by ``source_id``;
-* ``price_snapshots``  partitioned by ``source_id`` and ``period`` (month of
-  ``collected_at`` for stations, year for the bulletin), so a daily station
-  load rewrites one month of one source;
+* ``price_snapshots``  partitioned by ``source_id`` and ``period`` (the
+  collection day for stations, the year for the bulletin), so a daily station
+  load rewrites one day of one source;
 * ``runs``             the load journal, partitioned by ``load_id`` so that a
   retried load (or a replayed stream batch) replaces its own rows instead of
   adding copies.
@@ -52,18 +52,20 @@ STORED_NAMES = {"sources": "feed_sources", "products": "product_catalog",
                 "price_snapshots": "price_history", "runs": "load_runs"}
 
 
-# Snapshot partition granularity per source: daily station prices by month,
-# the weekly bulletin (restated whole by every workbook) by year.
-PERIOD_UNITS = {"fuel_es": "month", "eu_bulletin": "year"}
+# Snapshot partition granularity per source. Station prices arrive one drop
+# (one collection day) at a time, so a daily load rewrites exactly one day
+# partition; the weekly bulletin, restated whole by every workbook, is kept
+# in yearly partitions.
+PERIOD_UNITS = {"fuel_es": "day", "eu_bulletin": "year"}
 
 
 def period_of(collected_at, source):
-    """Partition period of a snapshot: the first day of its month or year."""
+    """Partition period of a snapshot: its day, or the first day of its year or month."""
     expr = None
     for name, unit in PERIOD_UNITS.items():
-        cond = source == name
-        expr = (F.when(cond, F.trunc(collected_at, unit)) if expr is None
-                else expr.when(cond, F.trunc(collected_at, unit)))
+        value = collected_at if unit == "day" else F.trunc(collected_at, unit)
+        expr = (F.when(source == name, value) if expr is None
+                else expr.when(source == name, value))
     return expr.otherwise(F.trunc(collected_at, "month"))
 
 
