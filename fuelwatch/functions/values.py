@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 # no-break space, ogham space, the en/em-width spaces, line and paragraph
 # separators, narrow no-break, medium mathematical and ideographic spaces.
 _SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_EDGE_SPACE = f"^{_SPACE}+|{_SPACE}+$"
 _BLANK = f"^{_SPACE}*$"
-# A feed price: ASCII digits with an optional decimal comma or point part.
-PRICE_TEXT = r"^[0-9]+([,.][0-9]+)?$"
+# A feed price: ASCII digits with an optional decimal comma or point part,
+# possibly surrounded by white space.
 _PRICE_PADDED = f"^{_SPACE}*([0-9]+(?:[,.][0-9]+)?){_SPACE}*$"
 # A feed coordinate: optional sign, digits, optional decimal comma or point part.
-COORD_TEXT = r"^[+-]?[0-9]+([,.][0-9]+)?$"
 _COORD_PADDED = f"^{_SPACE}*([+-]?[0-9]+(?:[,.][0-9]+)?){_SPACE}*$"
 # Blank or well formed, in one match: what a loadable field may hold.
 _PRICE_OR_BLANK = f"^{_SPACE}*([0-9]+([,.][0-9]+)?)?{_SPACE}*$"
@@ -30,11 +28,6 @@ _COORD_OR_BLANK = f"^{_SPACE}*([+-]?[0-9]+([,.][0-9]+)?)?{_SPACE}*$"
 _MILLI = Decimal("0.001")
 
 
-def strip_space(raw: Column) -> Column:
-    """Remove Unicode white space at both ends (Spark's trim only removes spaces)."""
-    return F.regexp_replace(raw, _EDGE_SPACE, "")
-
-
 def price_status(raw: Column) -> Column:
     """'blank', 'ok' or 'garbage' for a raw price string; null for a null field."""
     return (F.when(raw.isNull(), F.lit(None).cast("string"))

@@ -33,10 +33,6 @@ def distinct_entries(feed: DataFrame) -> DataFrame:
     return feed.select(*ENTRY_KEY, *USED_FIELDS).dropDuplicates(ENTRY_KEY)
 
 
-def with_drop_date(df: DataFrame, path_col: str = "source_path") -> DataFrame:
-    return df.withColumn("drop_date", K.drop_date(F.col(path_col)))
-
-
 def normalize_prices(feed: DataFrame) -> DataFrame:
     """One row per distinct entry and fuel whose price field is not null.
 

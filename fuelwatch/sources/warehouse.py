@@ -47,9 +47,6 @@ _ORDER = {
     name: [f.name for f in schema.fields if f.name not in PARTITIONS[name]] + PARTITIONS[name]
     for name, schema in WAREHOUSE_SCHEMAS.items()
 }
-# Table names the stored inputs use for the same four tables.
-STORED_NAMES = {"sources": "feed_sources", "products": "product_catalog",
-                "price_snapshots": "price_history", "runs": "load_runs"}
 
 
 # Snapshot partition granularity per source. Station prices arrive one drop
