@@ -53,7 +53,12 @@ def normalize_coords(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return S.feed_quarantine(Tables(spark, root).station_feed)
+    """Unusable feed entries, written to a side table (by drop date) and read back."""
+    side = new_job_dir(spark, "quarantine")
+    (S.feed_quarantine(Tables(spark, root).station_feed)
+     .write.mode("overwrite").partitionBy("drop_date").parquet(side))
+    return spark.read.parquet(side).select(
+        "drop_date", "source_path", "list_pos", "ideess", "field", "problem", "raw")
 
 
 def station_attrs(spark: SparkSession, root: str) -> DataFrame:

@@ -162,6 +162,17 @@ def applied_contents(inputs: ArchiveInputs, applied: DataFrame) -> tuple[DataFra
     return priced, merged
 
 
+def quarantine_failed(wh: Warehouse, inputs: ArchiveInputs, attempted: DataFrame) -> None:
+    """Append the unusable entries of failed station drops to the quarantine side table."""
+    failed = attempted.where((F.col("status") == "failed")
+                             & (F.col("source") == K.STATION_SOURCE)).select(
+        F.col("path").alias("source_path"))
+    rows = S.feed_quarantine(inputs.feed.join(failed, "source_path", "left_semi"))
+    (rows.hint("rebalance", "drop_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("drop_date")
+     .parquet(wh.path("quarantine")))
+
+
 def incoming_rows(priced: DataFrame, merged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Newest-wins products and snapshots of the applied drops, by source name.
 
@@ -233,22 +244,24 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
     ``load_id`` replaces that load's journal rows instead of adding more.
     """
     started = dt.datetime.now(dt.timezone.utc)
+    made: list[str] = []
     load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
     if drops is not None:
         inputs = restrict(inputs, drops)
-    plan = _materialise(spark, wh, drop_plan(inputs, by_arrival), f"plan-{load_id}")
+    plan = _materialise(spark, wh, drop_plan(inputs, by_arrival), f"plan-{load_id}", made)
     attempted = attempted_drops(plan)
     applied = attempted.where(F.col("status") == "ok")
     stop = first_invalid(plan)
     if stop:
         log.warning("load stops at invalid drop %s %s: %s", *stop)
+        quarantine_failed(wh, inputs, attempted)
 
     # 1. sources: add the loaded sources when their names are missing.
     urls = dict(DEFAULT_BASE_URLS, **(base_urls or {}))
     sources = wh.read("sources")
     needed = [(name, K.SOURCE_KINDS[name], urls[name]) for name in K.SOURCE_KINDS]
     ensured = MG.ensure_sources(spark, sources, needed)
-    ensured = _materialise(spark, wh, ensured, f"sources-{load_id}")
+    ensured = _materialise(spark, wh, ensured, f"sources-{load_id}", made)
     if ensured.count() != sources.count():
         wh.replace("sources", ensured)
     sources = wh.read("sources").select(F.col("id").alias("source_id"),
@@ -256,17 +269,17 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
 
     # 2. products
     priced, merged = applied_contents(inputs, applied)
-    priced = _materialise(spark, wh, priced, f"priced-{load_id}")
-    merged = _materialise(spark, wh, merged, f"merged-{load_id}")
+    priced = _materialise(spark, wh, priced, f"priced-{load_id}", made)
+    merged = _materialise(spark, wh, merged, f"merged-{load_id}", made)
     in_products, in_snaps = incoming_rows(priced, merged)
     in_products = _materialise(spark, wh, in_products.join(sources, "source", "inner")
-                               .drop("source"), f"products-{load_id}")
+                               .drop("source"), f"products-{load_id}", made)
     load_time = F.lit(started.replace(tzinfo=None)).cast("timestamp")
     touched = _touched(in_products, ["source_id"])
     if touched:
         stored = wh.read("products").where(_partition_filter(touched, ["source_id"]))
         staged = _materialise(spark, wh, MG.upsert_products(stored, in_products, load_time),
-                              f"merged-products-{load_id}")
+                              f"merged-products-{load_id}", made)
         Q.check_table(spark, "products", staged, {"sources": wh.read("sources")})
         wh.replace_partitions("products", staged)
 
@@ -276,13 +289,13 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
                                        strict=True)
                 .withColumn("period", period_of(F.col("collected_at"), F.col("source")))
                 .drop("source"))
-    in_snaps = _materialise(spark, wh, in_snaps, f"incoming-{load_id}")
+    in_snaps = _materialise(spark, wh, in_snaps, f"incoming-{load_id}", made)
     touched = _touched(in_snaps, ["source_id", "period"])
     if touched:
         stored = wh.read("price_snapshots").where(
             _partition_filter(touched, ["source_id", "period"]))
         staged = _materialise(spark, wh, MG.upsert_snapshots(stored, in_snaps),
-                              f"merged-snapshots-{load_id}")
+                              f"merged-snapshots-{load_id}", made)
         Q.check_table(spark, "price_snapshots", staged, {"products": products})
         wh.replace_partitions("price_snapshots", staged)
 
@@ -290,6 +303,7 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
     finished = dt.datetime.now(dt.timezone.utc)
     runs = journal_rows(wh, attempted, sources, started, finished, load_id)
     wh.replace_partitions("runs", runs)
+    wh.remove_scratch(made)
     return LoadResult(wh.read("runs").where(F.col("load_id") == load_id), stop, load_id)
 
 
@@ -308,15 +322,19 @@ def journal_rows(wh: Warehouse, attempted: DataFrame, sources: DataFrame,
                      F.lit(load_id).alias("load_id")))
 
 
-def _materialise(spark: SparkSession, wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
+def _materialise(spark: SparkSession, wh: Warehouse, df: DataFrame, label: str,
+                 made: list[str] | None = None) -> DataFrame:
     """Write an intermediate under the warehouse's scratch folder and read it back.
 
     This fixes the values (and cuts the lineage) of plans used by several
     later steps, so they are computed once and survive lost executors; a
     staged merge result is also checked before it replaces table partitions.
+    ``made`` collects the folders written, for removal once the load succeeds.
     """
-    path = f"{wh.root}/_scratch/{label}"
+    path = wh.scratch(label)
     df.write.mode("overwrite").parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.parquet(path)
 
 

@@ -7,6 +7,7 @@ Layout under one root folder:
 * ``price_snapshots``  partitioned by ``source_id`` and ``period`` (the
   collection day for stations, the year for the bulletin), so a daily station
   load rewrites one day of one source;
+* ``quarantine``       unusable entries of station drops that failed to load;
 * ``runs``             the load journal, partitioned by ``load_id`` so that a
   retried load (or a replayed stream batch) replaces its own rows instead of
   adding copies.
@@ -92,6 +93,18 @@ class Warehouse:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(conf), jvm
 
+    def scratch(self, label: str) -> str:
+        """A folder for intermediates of one load, under this warehouse's root."""
+        return f"{self.root}/_scratch/{label}"
+
+    def remove_scratch(self, paths: list[str]) -> None:
+        """Delete scratch folders this process created (never anything else)."""
+        fs, jvm = self._fs()
+        prefix = f"{self.root}/_scratch/"
+        for path in paths:
+            if path.startswith(prefix):
+                fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+
     def exists(self, name: str) -> bool:
         fs, jvm = self._fs()
         return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name))))
