@@ -154,36 +154,56 @@ def latest_entry_per_station(feed: DataFrame) -> DataFrame:
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
-def priced_station_rows(feed: DataFrame, exclude_invalid: bool = True) -> DataFrame:
-    """Priced (drop, station, fuel) rows of valid drops, with the entry's attributes.
+def station_prices_wide(feed: DataFrame, exclude_invalid: bool = True) -> DataFrame:
+    """One row per (drop, station): its latest entry's attributes and parsed fuel prices.
 
     With ``exclude_invalid`` false the caller has already kept valid drops only.
-    Columns: drop_date, source_path, list_pos, ideess, category, external_id,
-    title, price_eur, attrs.
+    Columns: drop_date, source_path, list_pos, ideess, rotulo, municipio, attrs,
+    and one decimal price column per fuel (``price_g95``, ``price_g98``, ``price_diesel``).
     """
     feed = feed.select(*ENTRY_KEY, *USED_FIELDS)
     if exclude_invalid:
         feed = feed.join(invalid_station_drops(feed).select("source_path"), "source_path",
                          "left_anti")
-    latest = latest_entry_per_station(feed)
+    return (latest_entry_per_station(feed)
+            .select(K.drop_date(F.col("source_path")).alias("drop_date"),
+                    "source_path", "list_pos", "ideess", "rotulo", "municipio",
+                    station_attrs_struct().alias("attrs"),
+                    *[V.parse_price(F.col(field)).alias(f"price_{category}")
+                      for category, field in K.STATION_FUELS]))
+
+
+def explode_fuels(wide: DataFrame) -> DataFrame:
+    """Per-fuel priced rows of :func:`station_prices_wide`; fuels without a price emit nothing.
+
+    Columns: drop_date, source_path, list_pos, ideess, category, external_id,
+    title, price_eur, attrs.
+    """
     fuels = F.array(*[
-        F.struct(F.lit(category).alias("category"), F.col(field).alias("raw"))
-        for category, field in K.STATION_FUELS
+        F.struct(F.lit(category).alias("category"), F.col(f"price_{category}").alias("price_eur"))
+        for category, _ in K.STATION_FUELS
     ])
-    return (latest
-            .select("source_path", "list_pos", "ideess", "rotulo", "municipio",
-                    station_attrs_struct().alias("attrs"), F.inline(fuels))
-            .where(F.col("raw").isNotNull())
-            .withColumn("price_eur", V.parse_price(F.col("raw")))
+    return (wide
+            .select("drop_date", "source_path", "list_pos", "ideess", "rotulo", "municipio",
+                    "attrs", F.inline(fuels))
             .where(F.col("price_eur").isNotNull())
-            .select(K.drop_date(F.col("source_path")).alias("drop_date"),
-                    "source_path", "list_pos", "ideess", "category",
+            .select("drop_date", "source_path", "list_pos", "ideess", "category",
                     K.station_key(F.col("ideess"), F.col("category")).alias("external_id"),
                     K.station_title(F.col("rotulo"), F.col("municipio"),
                                     F.col("category")).alias("title"),
                     "price_eur", "attrs"))
 
 
+def priced_station_rows(feed: DataFrame, exclude_invalid: bool = True) -> DataFrame:
+    """Priced (drop, station, fuel) rows of valid drops, with the entry's attributes.
+
+    With ``exclude_invalid`` false the caller has already kept valid drops only.
+    Columns: drop_date, source_path, list_pos, ideess, category, external_id,
+    title, price_eur, attrs.
+    """
+    return explode_fuels(station_prices_wide(feed, exclude_invalid))
+
+
 def station_fuel_unpivot(feed: DataFrame) -> DataFrame:
     """Columns: drop_date, external_id, ideess, category, title, price_eur."""
     return priced_station_rows(feed).select(

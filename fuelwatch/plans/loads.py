@@ -144,18 +144,17 @@ def first_invalid(plan: DataFrame) -> tuple[dt.date, str, str] | None:
 
 
 def applied_contents(inputs: ArchiveInputs, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Priced station rows and merged bulletin keys of the applied drops.
+    """Station prices and merged bulletin keys of the applied drops.
 
-    Station rows: drop_date, external_id, category, title, price_eur, attrs.
+    Station rows: one per (drop, station), as :func:`stations.station_prices_wide`.
     Bulletin rows: drop_date, external_id, country, category, week, with_tax, wo_tax.
     """
     station_paths = applied.where(F.col("source") == K.STATION_SOURCE).select(
         F.col("path").alias("source_path"))
     book_paths = applied.where(F.col("source") == K.BULLETIN_SOURCE).select(
         F.col("path").alias("source_path"))
-    priced = S.priced_station_rows(
-        inputs.feed.join(station_paths, "source_path", "left_semi"), exclude_invalid=False
-    ).select("drop_date", "external_id", "category", "title", "price_eur", "attrs")
+    priced = S.station_prices_wide(
+        inputs.feed.join(station_paths, "source_path", "left_semi"), exclude_invalid=False)
     merged = (B.tax_kind_merge(inputs.cells.join(book_paths, "source_path", "left_semi"))
               .select("drop_date", F.concat("country", F.lit(":"), "category").alias("external_id"),
                       "country", "category", "week", "with_tax", "wo_tax"))
@@ -182,6 +181,7 @@ def incoming_rows(priced: DataFrame, merged: DataFrame) -> tuple[DataFrame, Data
     shuffled; products and restated bulletin weeks keep their newest drop
     through ``max_by``, which aggregates partially before its shuffle.
     """
+    priced = S.explode_fuels(priced)
     st_snaps = priced.select(
         F.lit(K.STATION_SOURCE).alias("source"), "external_id",
         F.col("drop_date").alias("collected_at"), "price_eur",
