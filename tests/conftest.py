@@ -11,7 +11,6 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         shared = str(tmp_path_factory.mktemp("shared"))
-        session.conf.set("spark.checkpoint.dir", shared)
         session.sparkContext.setCheckpointDir(shared)
     yield session
 
