@@ -205,7 +205,7 @@ def bpe_encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "do
     def add_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = token_lengths(ranks.value)
         for batch in batches:
-            ends = [np.cumsum(lengths[np.frombuffer(ids, "<u4")]).astype("<u8").tobytes()
+            ends = [np.cumsum(lengths[np.frombuffer(ids, "<u4")]).astype("<u4").tobytes()
                     for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends, pa.binary())],
                                              ["doc_id", "token_ids", "token_ends"])
@@ -224,7 +224,7 @@ def bpe_decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
         for batch in batches:
             at = batch.schema.get_field_index
             texts = [
-                decode_tokens(np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u8").astype(np.int64), vocabulary, begins)
+                decode_tokens(np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4").astype(np.int64), vocabulary, begins)
                 for ids, ends in zip(batch.column(at("token_ids")).to_pylist(), batch.column(at("token_ends")).to_pylist())
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],

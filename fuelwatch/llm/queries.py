@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelwatch.llm import (byte_bpe, compression_quality, decontamination, licenses, quality_rules, token_files,
-                           url_filters)
+from fuelwatch.llm import (byte_bpe, compression_quality, decontamination, html_text, licenses, quality_rules, simhash,
+                           suffix_dedup, token_files, url_filters)
 from fuelwatch.session import new_job_dir
 
 #: Host and path rules of the page filter.
@@ -27,6 +27,20 @@ def quality_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judge_quality(table(spark, tables_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps when passages of earlier documents are cut out."""
+    cut = suffix_dedup.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                      F.size("cut_starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    groups = simhash.near_duplicate_groups(table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that every document states."""
     return licenses.scan_licenses(table(spark, tables_dir, "documents"))
@@ -41,6 +55,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2(items, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_pages(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def compression_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, and whether its label was held out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
