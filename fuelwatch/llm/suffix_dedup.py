@@ -22,6 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -310,7 +311,7 @@ def messages(chunk: int, data: np.ndarray, runs: np.ndarray, buckets: int) -> pa
         part = sent[at]
         table.append((b, chunk, order[at].astype("u4").tobytes(), part["windows"].astype("u1").tobytes(),
                       docs[at].tobytes(), part["anchor"].tobytes(),
-                      data[spread(part["start"], part["windows"] + LENGTH - 1)].tobytes()))
+                      zstandard.compress(data[spread(part["start"], part["windows"] + LENGTH - 1)].tobytes())))
     table.append((chunk % buckets, chunk, number.astype("u4").tobytes(), runs["windows"].astype("u1").tobytes(), None,
                   (runs["doc"] > least).astype("u1").tobytes(), runs["start"].astype("u4").tobytes()))
     return pa.table([pa.array(c, f.type) for c, f in zip(zip(*table), MESSAGE_SCHEMA)], schema=MESSAGE_SCHEMA)
@@ -320,7 +321,8 @@ def answers(sent: pa.Table) -> pa.Table:
     """For every chunk, the windows of its runs that an earlier document of another chunk holds."""
     joined = lambda name, kind: np.frombuffer(b"".join(sent[name].to_pylist()), kind)
     numbers, windows, docs = joined("numbers", "u4"), joined("windows", "u1").astype(np.int64), joined("docs", "i8")
-    routes, texts = joined("routes", "u8"), joined("texts", "u1")
+    routes = joined("routes", "u8")
+    texts = np.frombuffer(b"".join(map(zstandard.decompress, sent["texts"].to_pylist())), "u1")
     chunk = np.repeat(sent["chunk"].to_numpy(), [len(n) // 4 for n in sent["numbers"].to_pylist()])
     sizes = windows + LENGTH - 1
     begins = np.cumsum(sizes) - sizes
