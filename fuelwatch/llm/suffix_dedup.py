@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelwatch.llm.columns import fresh_name
@@ -279,10 +279,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         cut, f"{kinds}, kept binary, cut_starts array<bigint>, cut_sizes array<bigint>")
 
 
-@F.pandas_udf("string")
-def kept_text(kept: pd.Series) -> pd.Series:
+def kept_text(kept: Column | str) -> Column:
     """The remaining bytes as text, without characters that lost some of their bytes."""
-    return kept.map(lambda data: data.decode(errors="ignore"))
+    @F.pandas_udf("string")
+    def decoded(data: pd.Series) -> pd.Series:
+        return data.map(lambda left: left.decode(errors="ignore"))
+
+    return decoded(kept)
 
 
 def binary_schema(columns: str) -> pa.Schema:
