@@ -23,12 +23,18 @@ STRIPE_BYTES = 64 << 20
 INDEX_ROWS = 1000
 
 
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in the vocabulary: printable ones for themselves."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 def library_merger(tokenizer_json: str) -> Callable[[list[str]], list[list[int]]]:
     """Encodes pieces with a tokenizer file's own model; special tokens are plain text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    model, letters = Tokenizer.from_str(tokenizer_json).model, byte_letters()
+    spelled = lambda piece: piece.encode().decode("latin-1").translate(letters)
+    return lambda pieces: [[token.id for token in model.tokenize(spelled(piece))] for piece in pieces]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = 0,
