@@ -48,7 +48,7 @@ def drop_dir(path: Column) -> Column:
 def drop_date(path: Column) -> Column:
     """Calendar date named by the drop directory; null when it is not ``YYYY-MM-DD``."""
     name = drop_dir(path)
-    return F.when(name.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(name.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(name, "yyyy-MM-dd"))
 
 

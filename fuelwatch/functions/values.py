@@ -21,8 +21,9 @@ _BLANK = f"^{_SPACE}*$"
 _PRICE_PADDED = f"^{_SPACE}*([0-9]+(?:[,.][0-9]+)?){_SPACE}*$"
 # A feed coordinate: optional sign, digits, optional decimal comma or point part.
 _COORD_PADDED = f"^{_SPACE}*([+-]?[0-9]+(?:[,.][0-9]+)?){_SPACE}*$"
-# Blank or well formed, in one match: what a loadable field may hold.
-_PRICE_OR_BLANK = f"^{_SPACE}*([0-9]+([,.][0-9]+)?)?{_SPACE}*$"
+# Blank or well formed, in one match: what a loadable field may hold. A price
+# of more than seven integer digits doesn't fit the stored type.
+_PRICE_OR_BLANK = f"^{_SPACE}*(0*[0-9]{{1,7}}([,.][0-9]+)?)?{_SPACE}*$"
 _COORD_OR_BLANK = f"^{_SPACE}*([+-]?[0-9]+([,.][0-9]+)?)?{_SPACE}*$"
 
 _MILLI = Decimal("0.001")
@@ -37,7 +38,7 @@ def price_status(raw: Column) -> Column:
 
 
 def price_is_garbage(raw: Column) -> Column:
-    """True for a price that is neither blank nor well formed (one regex match)."""
+    """True for a price that is neither blank nor well formed and storable (one regex match)."""
     return raw.isNotNull() & ~raw.rlike(_PRICE_OR_BLANK)
 
 

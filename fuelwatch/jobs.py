@@ -55,9 +55,10 @@ def normalize_coords(spark: SparkSession, root: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Unusable feed entries, written to a side table (by drop date) and read back."""
     side = new_job_dir(spark, "quarantine")
-    (S.feed_quarantine(Tables(spark, root).station_feed)
-     .write.mode("overwrite").partitionBy("drop_date").parquet(side))
-    return spark.read.parquet(side).select(
+    bad = S.feed_quarantine(Tables(spark, root).station_feed)
+    bad.write.mode("overwrite").partitionBy("drop_date").parquet(side)
+    # A clean feed leaves no file from which to infer a schema.
+    return spark.read.schema(bad.schema).parquet(side).select(
         "drop_date", "source_path", "list_pos", "ideess", "field", "problem", "raw")
 
 
@@ -115,7 +116,9 @@ def bulletin_snapshot_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bulletin_revisions(spark: SparkSession, root: str) -> DataFrame:
-    return B.bulletin_revisions(B.bulletin_unpivot(Tables(spark, root).bulletin_cells))
+    cells = Tables(spark, root).bulletin_cells
+    books = cells.select(K.drop_date(F.col("source_path")).alias("drop_date"))
+    return B.bulletin_revisions(B.bulletin_unpivot(cells), books)
 
 
 # ---------------------------------------------------------------- marts
@@ -378,11 +381,20 @@ def ensure_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Write the stored tables into a warehouse, read them back and count their rows."""
-    wh = new_warehouse(spark, root, with_stored=True)
+    """Write the stored tables into a warehouse, read them back and count their rows.
+
+    A table that was never stored is reported as not present, without rows.
+    """
+    stored = {"sources": "feed_sources", "products": "product_catalog",
+              "price_snapshots": "price_history", "runs": "load_runs"}
+    given, tables = Warehouse(spark, root), Tables(spark, root)
+    found = {name: given.exists(f"{table}.parquet") for name, table in stored.items()}
+    wh = new_warehouse(spark, root, with_stored=False)
+    wh.import_stored(*(getattr(tables, table) if found[name]
+                       else spark.createDataFrame([], INPUT_TABLES[table])
+                       for name, table in stored.items()))
     frames = []
-    for name in ["sources", "products", "price_snapshots", "runs"]:
-        present = wh.exists(name)
+    for name, present in found.items():
         frames.append(wh.read(name).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows", F.lit(present).alias("present")))
     out = frames[0]

@@ -16,7 +16,7 @@ from fuelwatch.functions import keys as K
 from fuelwatch.functions import values as V
 
 # Row-0 header of a country price column: two capitals, tax kind, fuel.
-PRICE_HEADER = r"^([A-Z]{2})_price_(with|wo)_tax_(euro95|diesel)$"
+PRICE_HEADER = r"^([A-Z]{2})_price_(with|wo)_tax_(euro95|diesel)\z"
 FIRST_DATA_ROW = 3
 
 
@@ -155,17 +155,17 @@ def gate_counts(gate: DataFrame) -> DataFrame:
         F.count_if(~F.col("kept")).alias("items_failed"))
 
 
-def bulletin_revisions(records: DataFrame) -> DataFrame:
+def bulletin_revisions(records: DataFrame, books: DataFrame) -> DataFrame:
     """Published prices that the next workbook changed.
 
-    Workbooks are ordered by drop date; the window runs over one row per
+    ``books`` has the drop_date of every workbook, also of those without a
+    price record, whose neighbours are then not compared. Workbooks are ordered by drop date; the window runs over one row per
     workbook, so it stays small whatever the history length. Each workbook
     is then joined to the one before it on the full record key.
     Columns: drop_date, previous_drop_date, country, category, week,
     price_kind, previous_price, price.
     """
-    books = records.select("drop_date").distinct()
-    pairs = books.select(
+    pairs = books.select("drop_date").distinct().select(
         "drop_date",
         F.lag("drop_date").over(Window.orderBy("drop_date")).alias("previous_drop_date"))
     key = ["country", "category", "week", "price_kind"]

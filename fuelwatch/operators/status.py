@@ -35,7 +35,7 @@ def _timestamp(now: dt.datetime | Column) -> Column:
         return now
     if now.tzinfo is None:
         now = now.replace(tzinfo=dt.timezone.utc)
-    return F.lit(now.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    return F.lit(now)
 
 
 def load_health(latest: DataFrame, now: dt.datetime | Column,

@@ -267,44 +267,67 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
     sources = wh.read("sources").select(F.col("id").alias("source_id"),
                                         F.col("name").alias("source"))
 
-    # 2. products
+    # 2. Stage and check both merged tables; only then swap either. Whatever
+    # fails before that leaves them as they were, and is journalled.
+    try:
+        products, snapshots = staged_merge(spark, wh, inputs, applied, sources, started, load_id, made)
+    except Exception:
+        failed = attempted.withColumn("status", F.lit("failed"))
+        wh.replace_partitions("runs", journal_rows(wh, failed, sources, started,
+                                                   dt.datetime.now(dt.timezone.utc), load_id))
+        wh.remove_scratch(made)
+        raise
+    if products is not None:
+        wh.replace_partitions("products", products)
+    if snapshots is not None:
+        wh.replace_partitions("price_snapshots", snapshots)
+
+    # 3. journal: one row per attempted drop, ids after the current maximum
+    finished = dt.datetime.now(dt.timezone.utc)
+    runs = journal_rows(wh, attempted, sources, started, finished, load_id)
+    wh.replace_partitions("runs", runs)
+    wh.remove_scratch(made)
+    return LoadResult(wh.read("runs").where(F.col("load_id") == load_id), stop, load_id)
+
+
+def staged_merge(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs, applied: DataFrame,
+                 sources: DataFrame, started: dt.datetime, load_id: str, made: list[str]
+                 ) -> tuple[DataFrame | None, DataFrame | None]:
+    """The touched partitions of products and snapshots after the merge, written aside and checked.
+
+    None for a table that the drops don't touch.
+    """
     priced, merged = applied_contents(inputs, applied)
     priced = _materialise(spark, wh, priced, f"priced-{load_id}", made)
     merged = _materialise(spark, wh, merged, f"merged-{load_id}", made)
     in_products, in_snaps = incoming_rows(priced, merged)
     in_products = _materialise(spark, wh, in_products.join(sources, "source", "inner")
                                .drop("source"), f"products-{load_id}", made)
-    load_time = F.lit(started.replace(tzinfo=None)).cast("timestamp")
     touched = _touched(in_products, ["source_id"])
+    stored = wh.read("products")
+    staged_products, products = None, stored
     if touched:
-        stored = wh.read("products").where(_partition_filter(touched, ["source_id"]))
-        staged = _materialise(spark, wh, MG.upsert_products(stored, in_products, load_time),
-                              f"merged-products-{load_id}", made)
-        Q.check_table(spark, "products", staged, {"sources": wh.read("sources")})
-        wh.replace_partitions("products", staged)
-
-    # 3. snapshots, tied to product ids after the product merge
-    products = wh.read("products")
+        of_sources = _partition_filter(touched, ["source_id"])
+        staged_products = _materialise(
+            spark, wh, MG.upsert_products(stored.where(of_sources), in_products, F.lit(started)),
+            f"merged-products-{load_id}", made)
+        Q.check_table(spark, "products", staged_products, {"sources": wh.read("sources")})
+        products = stored.where(~of_sources).unionByName(staged_products.select(stored.columns))
+
+    # Snapshots get the ids that the products have after the merge.
     in_snaps = (MG.resolve_product_ids(in_snaps.join(sources, "source", "inner"), products,
                                        strict=True)
                 .withColumn("period", period_of(F.col("collected_at"), F.col("source")))
                 .drop("source"))
     in_snaps = _materialise(spark, wh, in_snaps, f"incoming-{load_id}", made)
     touched = _touched(in_snaps, ["source_id", "period"])
-    if touched:
-        stored = wh.read("price_snapshots").where(
-            _partition_filter(touched, ["source_id", "period"]))
-        staged = _materialise(spark, wh, MG.upsert_snapshots(stored, in_snaps),
-                              f"merged-snapshots-{load_id}", made)
-        Q.check_table(spark, "price_snapshots", staged, {"products": products})
-        wh.replace_partitions("price_snapshots", staged)
-
-    # 4. journal: one row per attempted drop, ids after the current maximum
-    finished = dt.datetime.now(dt.timezone.utc)
-    runs = journal_rows(wh, attempted, sources, started, finished, load_id)
-    wh.replace_partitions("runs", runs)
-    wh.remove_scratch(made)
-    return LoadResult(wh.read("runs").where(F.col("load_id") == load_id), stop, load_id)
+    if not touched:
+        return staged_products, None
+    stored = wh.read("price_snapshots").where(_partition_filter(touched, ["source_id", "period"]))
+    staged_snapshots = _materialise(spark, wh, MG.upsert_snapshots(stored, in_snaps),
+                                    f"merged-snapshots-{load_id}", made)
+    Q.check_table(spark, "price_snapshots", staged_snapshots, {"products": products})
+    return staged_products, staged_snapshots
 
 
 def journal_rows(wh: Warehouse, attempted: DataFrame, sources: DataFrame,
@@ -316,8 +339,8 @@ def journal_rows(wh: Warehouse, attempted: DataFrame, sources: DataFrame,
     run_order = F.row_number().over(Window.orderBy("run_key"))
     return (attempted.join(sources, "source", "inner")
             .select((top + run_order).cast("bigint").alias("id"), "source_id",
-                     F.lit(started.replace(tzinfo=None)).cast("timestamp").alias("started_at"),
-                     F.lit(finished.replace(tzinfo=None)).cast("timestamp").alias("finished_at"),
+                     F.lit(started).alias("started_at"),
+                     F.lit(finished).alias("finished_at"),
                      "items_ok", "items_failed", "status", "drop_date",
                      F.lit(load_id).alias("load_id")))
 

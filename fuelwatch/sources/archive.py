@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fuelwatch.functions import keys as K
 
 _KNOWN_FILE = r"^raw/[^/]+/(" + "|".join(
-    name.replace(".", r"\.") for name in K.RAW_FILE_SOURCES) + r")$"
+    name.replace(".", r"\.") for name in K.RAW_FILE_SOURCES) + r")\z"
 
 
 class InvalidArchiveError(ValueError):
@@ -56,11 +56,11 @@ def raw_drop_scan(listing: DataFrame) -> DataFrame:
     """
     known = listing.where(F.col("path").rlike(_KNOWN_FILE))
     drop_date = K.drop_date(F.col("path"))
-    return known.select(
-        F.when(drop_date.isNotNull(), drop_date)
-         .otherwise(F.raise_error(F.concat(
-             F.lit("drop directory is not a date: "), F.col("path"))).cast("date"))
-         .alias("drop_date"),
+    # A filter, so that the check also runs when the date isn't selected.
+    dated = known.where(F.when(drop_date.isNotNull(), True).otherwise(F.raise_error(F.concat(
+        F.lit("drop directory is not a date: "), F.col("path"))).cast("boolean")))
+    return dated.select(
+        drop_date.alias("drop_date"),
         _source_of(F.col("path")).alias("source"),
         "path", "modified_at", "size_bytes", "content_keys")
 

@@ -68,5 +68,15 @@ def test_revisions_compare_consecutive_workbooks(spark):
     second = workbook_cells("2026-07-27", WEEKS, {},
                             {"Prices with taxes": {"ES_price_with_tax_euro95": [1542.0, 1541.0]}})
     records = B.bulletin_unpivot(cells_frame(spark, first + second))
-    got = [(r.week, r.previous_price, r.price) for r in B.bulletin_revisions(records).collect()]
+    got = [(r.week, r.previous_price, r.price) for r in B.bulletin_revisions(records, records).collect()]
     assert got == [(WEEKS[1], Decimal("1.540"), Decimal("1.541"))]
+
+
+def test_workbook_without_prices_separates_its_neighbours(spark):
+    books = [workbook_cells(day, WEEKS, {}, sheets) for day, sheets in [
+        ("2026-07-20", {"Prices with taxes": {"ES_price_with_tax_euro95": [1542.0, 1540.0]}}),
+        ("2026-07-27", {"Prices with taxes": {"EUR_other": [1.0, 1.0]}}),
+        ("2026-08-03", {"Prices with taxes": {"ES_price_with_tax_euro95": [1542.0, 1541.0]}})]]
+    records = B.bulletin_unpivot(cells_frame(spark, sum(books, [])))
+    days = spark.sql("select explode(array(date'2026-07-20', date'2026-07-27', date'2026-08-03')) as drop_date")
+    assert B.bulletin_revisions(records, days).count() == 0
