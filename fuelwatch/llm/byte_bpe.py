@@ -171,46 +171,46 @@ def text_batches(texts: list[str], limit: int = BATCH_CHARS) -> Iterator[list[st
 
 
 def encode_documents(docs: DataFrame, make_merger: Callable[[], Callable[[list[str]], list[list[int]]]],
-                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                     doc_id: str = "doc_id", text: str = "text",
+                     make_lengths: Callable[[], np.ndarray] | None = None) -> DataFrame:
     """Token ids of every whole text, as `doc_id` and the binary column `token_ids`.
 
     The ids are little-endian unsigned 32-bit numbers. Null and empty texts
-    have none. Repeated rows are each encoded.
+    have none. Repeated rows are each encoded. With the bytes of every token,
+    the column `token_ends` tells where in the text's UTF-8 bytes each one ends.
     """
     classes = docs.sparkSession.sparkContext.broadcast(character_classes())
+    names = ["doc_id", "token_ids"] + ["token_ends"] * (make_lengths is not None)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = None
+        cache = lengths = None
         for batch in batches:
-            cache = cache or TokenCache(make_merger())
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            ids = [i for part in text_batches(texts) for i in cache.encode(split_texts(part, classes.value))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
+            if cache is None:
+                cache, lengths = TokenCache(make_merger()), make_lengths and make_lengths()
+            done = 0
+            for texts in text_batches([t or "" for t in batch.column(1).to_pylist()]):
+                columns = [cache.encode(split_texts(texts, classes.value))]
+                if make_lengths:
+                    columns.append([np.cumsum(lengths[np.frombuffer(ids, "<u4")]).astype("<u4").tobytes()
+                                    for ids in columns[0]])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(done, len(texts)), *(pa.array(c, pa.binary()) for c in columns)], names)
+                done += len(texts)
 
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return chosen.mapInArrow(encode, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, token_ids binary")
+    kinds = [f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}", *(f"{name} binary" for name in names[1:])]
+    return chosen.mapInArrow(encode, ", ".join(kinds))
 
 
 def bpe_encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "doc_id",
                text: str = "text") -> DataFrame:
     """Encode every whole text by a rank file, without special tokens.
 
-    Adds to `encode_documents` the binary column `token_ends`: for each token the
-    offset in the text's UTF-8 bytes at which it ends. The path defaults to
-    `byte_bpe_50k.tiktoken` in the folder that TOKENIZER_DIR names.
+    Returns `doc_id`, `token_ids` and `token_ends`, see `encode_documents`. The path
+    defaults to `byte_bpe_50k.tiktoken` in the folder that TOKENIZER_DIR names.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks()))
-    encoded = encode_documents(docs, lambda: rank_merger(ranks.value), doc_id, text)
-
-    def add_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = token_lengths(ranks.value)
-        for batch in batches:
-            ends = [np.cumsum(lengths[np.frombuffer(ids, "<u4")]).astype("<u4").tobytes()
-                    for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends, pa.binary())],
-                                             ["doc_id", "token_ids", "token_ends"])
-
-    return encoded.mapInArrow(add_ends, f"{column_types(encoded)}, token_ends binary")
+    return encode_documents(docs, lambda: rank_merger(ranks.value), doc_id, text, lambda: token_lengths(ranks.value))
 
 
 def bpe_decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
