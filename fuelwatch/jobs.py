@@ -25,6 +25,7 @@ from fuelwatch.operators.marts import Marts
 from fuelwatch.operators import merge as MG
 from fuelwatch.operators import quality as Q
 from fuelwatch.plans.loads import DEFAULT_BASE_URLS, ArchiveInputs, apply_load, journal_view
+from fuelwatch.operators.mart_views import create_mart_views
 from fuelwatch.schemas import INPUT_TABLES
 from fuelwatch.session import new_job_dir
 from fuelwatch.streaming.incremental import run_until_done, start_incremental_load
@@ -156,7 +157,9 @@ def tax_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_views(spark: SparkSession, root: str) -> DataFrame:
-    return stored_marts(spark, root).register_views(spark)
+    path = root.rstrip("/")
+    return create_mart_views(spark, f"{path}/feed_sources.parquet", f"{path}/product_catalog.parquet",
+                             f"{path}/price_history.parquet")
 
 
 def attr_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -408,7 +411,7 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh = new_warehouse(spark, root, with_stored=True)
     apply_load(spark, wh, archive_inputs(spark, root))
     sources, products, snapshots, runs = wh.stored_view()
-    Marts(sources, products, snapshots).register_views(spark).collect()
+    create_mart_views(spark, *map(wh.path, ("sources", "products", "price_snapshots"))).collect()
     now = dt.datetime.now(dt.timezone.utc)
     return status_summary(spark, sources, products, snapshots, runs, now).select(
         "stations", "points", "days", "latest_date", "healthy", "status")

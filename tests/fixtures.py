@@ -1,7 +1,7 @@
 """Small inputs the tests build themselves: feed entries, workbook cells, stored tables.
 
-The six stations and their prices follow the public sample feed's layout;
-the names, addresses and the workbook values are made up for the tests.
+The six stations and their prices are those of a public sample of the feed; the
+workbook values are made up for the tests.
 """
 
 from __future__ import annotations
