@@ -21,6 +21,7 @@ from fuelwatch.operators import marts as M
 from fuelwatch.operators import reports as R
 from fuelwatch.operators import stations as S
 from fuelwatch.operators import status as ST
+from fuelwatch.operators import trends as TR
 from fuelwatch.operators.marts import Marts
 from fuelwatch.operators import merge as MG
 from fuelwatch.operators import quality as Q
@@ -224,6 +225,37 @@ def province_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.province_price_quantiles(stored_marts(spark, root).station_facts)
 
 
+# ---------------------------------------------------------------- trends
+
+def station_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return TR.station_price_changes(station_fuel_unpivot(spark, root))
+
+
+def matched_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return TR.matched_price_index(station_fuel_unpivot(spark, root))
+
+
+def station_attr_history(spark: SparkSession, root: str) -> DataFrame:
+    return TR.station_attr_history(Tables(spark, root).station_feed)
+
+
+def tax_gap_to_spain(spark: SparkSession, root: str) -> DataFrame:
+    return TR.tax_gap_to_spain(stored_marts(spark, root).mart_spain_vs_eu())
+
+
+def weekly_station_vs_bulletin_by_province(spark: SparkSession, root: str) -> DataFrame:
+    marts = stored_marts(spark, root)
+    return R.weekly_province_gap(marts.station_facts, marts.bulletin_facts)
+
+
+def nearby_price_position(spark: SparkSession, root: str, radius_km: float = 5.0) -> DataFrame:
+    """Every station's latest prices against those of the stations around it."""
+    marts = stored_marts(spark, root)
+    places = marts.products.select(F.col("id").alias("product_id"), "attrs.lat", "attrs.lon")
+    latest = R.latest_day_facts(marts.station_facts).withColumnRenamed("collected_at", "price_date")
+    return TR.nearby_price_position(latest.join(places, "product_id"), radius_km)
+
+
 # ---------------------------------------------------------------- status page
 
 def recent_runs(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fuelwatch.functions import values as V
+from fuelwatch.operators import marts as M
 
 STATION_FUELS = ["g95", "g98", "diesel"]
 BULLETIN_FUELS = ["g95", "diesel"]
@@ -166,6 +166,21 @@ def station_vs_bulletin_weekly(price_history_mart: DataFrame) -> DataFrame:
                     "n_products"))
 
 
+def weekly_province_gap(station_facts: DataFrame, bulletin_facts: DataFrame) -> DataFrame:
+    """Each province's station mean against the published Spanish price on bulletin dates.
+
+    Station prices of other days are left out before they are aggregated.
+    Columns: province, category, price_date, station_avg, n_stations, bulletin_price, gap.
+    """
+    published = bulletin_facts.where(F.col("country") == "ES").select(
+        "category", "collected_at", F.col("price_eur").alias("bulletin_price"))
+    spread = M.province_spread(station_facts.join(published, ["category", "collected_at"], "left_semi"))
+    return (spread.join(published.withColumnRenamed("collected_at", "price_date"), ["category", "price_date"])
+            .select(F.col("name").alias("province"), "category", "price_date",
+                    F.col("avg_price_eur").alias("station_avg"), "n_stations", "bulletin_price",
+                    (F.col("avg_price_eur") - F.col("bulletin_price")).cast("decimal(11,3)").alias("gap")))
+
+
 def province_price_quantiles(station_facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile prices per province, fuel and day.
 
@@ -184,10 +199,3 @@ def province_price_quantiles(station_facts: DataFrame, accuracy: int = 10000) ->
                     F.col("q")[1].cast("decimal(10,3)").alias("p50"),
                     F.col("q")[2].cast("decimal(10,3)").alias("p90"),
                     "n_stations"))
-
-
-def exact_national_mean(prices: DataFrame) -> DataFrame:
-    """National mean and count per (category, drop_date) of priced station rows."""
-    return (prices.groupBy("category", F.col("drop_date").alias("price_date"))
-            .agg(V.exact_mean(F.col("price_eur")).alias("price_eur"),
-                 F.count(F.lit(1)).alias("n_products")))

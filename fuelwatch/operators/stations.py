@@ -129,15 +129,20 @@ def station_attrs_struct() -> Column:
     ).cast(ATTRS)
 
 
-def station_attrs(feed: DataFrame) -> DataFrame:
-    """Attribute struct of each usable distinct entry. Columns: source_path, list_pos, ideess, attrs."""
+def attrs_are_usable() -> Column:
+    """True when an entry's text attributes are present and its coordinates are blank or numbers."""
     usable = F.lit(True)
     for field in ["rotulo", "provincia", "municipio", "direccion"]:
         usable = usable & F.col(field).isNotNull()
     for field in K.COORD_FIELDS:
         usable = usable & ~V.coord_is_bad(F.col(field))
+    return usable
+
+
+def station_attrs(feed: DataFrame) -> DataFrame:
+    """Attribute struct of each usable distinct entry. Columns: source_path, list_pos, ideess, attrs."""
     return (distinct_entries(feed)
-            .where(usable)
+            .where(attrs_are_usable())
             .select(*ENTRY_KEY, "ideess", station_attrs_struct().alias("attrs")))
 
 
