@@ -23,11 +23,10 @@ BULLETIN_FUEL_TITLES = {"g95": "Euro-super 95", "diesel": "Automotive diesel"}
 # Workbook sheets and the price kind each one holds.
 BULLETIN_SHEETS = {"Prices with taxes": "with_tax", "Prices wo taxes": "wo_tax"}
 
-# Source names, kinds and the processing rank within one drop date (stations first).
+# Source names and kinds.
 STATION_SOURCE = "fuel_es"
 BULLETIN_SOURCE = "eu_bulletin"
 SOURCE_KINDS = {STATION_SOURCE: "api", BULLETIN_SOURCE: "html"}
-SOURCE_RANK = {STATION_SOURCE: 0, BULLETIN_SOURCE: 1}
 
 # Known raw file names and the source they feed.
 RAW_FILE_SOURCES = {"fuel_es.json.gz": STATION_SOURCE, "eu_bulletin_history.xlsx": BULLETIN_SOURCE}

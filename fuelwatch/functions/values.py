@@ -70,10 +70,11 @@ def per_litre(per_thousand: Column) -> Column:
     The double is first widened to an exact decimal. A tie (a value ending in
     exactly .5 per 1000 l) is representable in binary, and a double just below
     or above a tie stays on its side, so the result equals the one computed on
-    the shortest decimal text of the value.
+    the shortest decimal text of the value. A price too large for the stored
+    type becomes null.
     """
-    exact = per_thousand.cast("decimal(28,15)") * F.lit(_MILLI)
-    return F.bround(exact, 3).cast("decimal(10,3)")
+    exact = per_thousand.try_cast("decimal(28,15)") * F.lit(_MILLI)
+    return F.bround(exact, 3).try_cast("decimal(10,3)")
 
 
 def exact_mean(price: Column) -> Column:

@@ -25,11 +25,12 @@ from fuelwatch.operators import trends as TR
 from fuelwatch.operators.marts import Marts
 from fuelwatch.operators import merge as MG
 from fuelwatch.operators import quality as Q
-from fuelwatch.plans.loads import DEFAULT_BASE_URLS, ArchiveInputs, apply_load, journal_view
+from fuelwatch.plans.archive_load import load_files, publish_marts
+from fuelwatch.plans.loads import DEFAULT_BASE_URLS, ArchiveInputs, apply_load, journal_view, numbered_runs
 from fuelwatch.operators.mart_views import create_mart_views
 from fuelwatch.schemas import INPUT_TABLES
 from fuelwatch.session import new_job_dir
-from fuelwatch.streaming.incremental import run_until_done, start_incremental_load
+from fuelwatch.streaming.incremental import run_until_done, start_file_load, start_incremental_load
 from fuelwatch.streaming.national_avg import read_averages, start_national_avg
 from fuelwatch.sources import archive, pages
 from fuelwatch.sources.tables import Tables
@@ -357,6 +358,18 @@ def merge_archive_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return wh.snapshot_keys().select(*SNAPSHOT_COLUMNS)
 
 
+def load_archive_files(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Load the archived files into the warehouse at ``location`` and publish its marts.
+
+    A later call with the same location builds on it. Without one, the
+    warehouse is a new folder under the shared folder.
+    """
+    wh = Warehouse(spark, location or new_job_dir(spark, "warehouse"))
+    load_files(spark, wh, Tables(spark, root).archive_files)
+    publish_marts(spark, wh)
+    return wh.snapshot_keys().select(*SNAPSHOT_COLUMNS)
+
+
 def load_station_feed(spark: SparkSession, root: str,
                       drop_date: dt.date = DEFAULT_STATION_DROP) -> DataFrame:
     """Load one station drop onto the stored tables; the journal row it appends."""
@@ -491,6 +504,15 @@ def incremental_load(spark: SparkSession, root: str) -> DataFrame:
     return wh.snapshot_keys().select(*SNAPSHOT_COLUMNS)
 
 
+def archive_file_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Load the archived files as they arrive into an empty warehouse; the journal of the files."""
+    wh = new_warehouse(spark, root, with_stored=False)
+    run_until_done(start_file_load(spark, table_stream(spark, root, "archive_files"), wh,
+                                   new_job_dir(spark, "files-checkpoint")))
+    return numbered_runs(wh, wh.read("runs")).select(
+        F.col("run_order").alias("load_order"), "path", "drop_date", "source", "status", "items_ok", "items_failed")
+
+
 def streaming_national_avg(spark: SparkSession, root: str) -> DataFrame:
     """National daily averages maintained from the feed read as a stream."""
     state = new_job_dir(spark, "national-avg-state")

@@ -18,6 +18,8 @@ from fuelwatch.functions import values as V
 # Row-0 header of a country price column: two capitals, tax kind, fuel.
 PRICE_HEADER = r"^([A-Z]{2})_price_(with|wo)_tax_(euro95|diesel)\z"
 FIRST_DATA_ROW = 3
+# Per 1000 l: from here on a price per litre rounds to more than seven integer digits.
+FIRST_OVERSIZED = 9_999_999_999.5
 
 
 def _sheet_kind(sheet):
@@ -85,6 +87,12 @@ def price_cells(cells: DataFrame) -> DataFrame:
             .withColumn("price_per_litre", V.per_litre(F.col("num_value"))))
 
 
+def books_with_oversized_prices(cells: DataFrame) -> DataFrame:
+    """Workbooks holding a price that the stored type can't hold. Columns: source_path."""
+    return (price_cells(cells).where(~(F.abs("num_value") < FIRST_OVERSIZED))
+            .select("source_path").distinct())
+
+
 def per_litre_price(cells: DataFrame) -> DataFrame:
     """Columns: source_path, sheet, row_idx, col_idx, num_value, price_per_litre."""
     return price_cells(cells).select("source_path", "sheet", "row_idx", "col_idx",

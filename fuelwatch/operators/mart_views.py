@@ -45,9 +45,11 @@ SELECT collected_at AS week, country, category, price_eur, price_pre_tax_eur,
 FROM facts WHERE country IN ({", ".join(f"'{c}'" for c in COMPARISON_COUNTRIES)})"""
 
 
-def create_mart_views(spark: SparkSession, sources: str, products: str, snapshots: str) -> DataFrame:
+def create_mart_views(spark: SparkSession, sources: str, products: str, snapshots: str,
+                      lasting: bool = False) -> DataFrame:
     """Create or replace the mart views over the tables at these paths.
 
+    They end with the session, or are kept in the current database if ``lasting``.
     Returns one row per view: view_name and n_rows.
     """
     facts = {name: FACTS.format(sources=sources, products=products, snapshots=snapshots, source=name)
@@ -58,8 +60,9 @@ def create_mart_views(spark: SparkSession, sources: str, products: str, snapshot
         "mart_regional_spread": stations + SPREAD,
         "mart_spain_vs_eu": bulletin + COMPARISON,
     }
+    kind, prefix = ("", f"{spark.catalog.currentDatabase()}.") if lasting else ("TEMPORARY ", "")
     for name, text in views.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
+        spark.sql(f"CREATE OR REPLACE {kind}VIEW {prefix}{name} AS {text}")
     return reduce(DataFrame.unionByName, [
-        spark.table(name).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("view_name"), "n_rows")
+        spark.table(prefix + name).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("view_name"), "n_rows")
         for name in views])

@@ -47,6 +47,9 @@ DEFAULT_BASE_URLS = {
     K.BULLETIN_SOURCE: "https://energy-bulletin.example/data-and-analysis/weekly-bulletin_en",
 }
 
+# Up to so many requested drops are named in the scan's filter.
+MOST_LITERAL_PATHS = 1000
+
 
 @dataclass
 class ArchiveInputs:
@@ -67,11 +70,10 @@ class LoadResult:
 
 
 def _order(by_arrival: bool = False):
-    """Processing order: drop date, stations first; or arrival time, then that."""
+    """Processing order: drop date, stations first; or arrival time, then path."""
     rank = F.when(F.col("source") == K.STATION_SOURCE, F.lit(0)).otherwise(F.lit(1))
     if by_arrival:
-        return F.struct(F.col("modified_at").alias("t"), F.col("drop_date").alias("d"),
-                        rank.alias("r"))
+        return F.struct("modified_at", "path")
     return F.struct(F.col("drop_date").alias("d"), rank.alias("r"))
 
 
@@ -96,14 +98,19 @@ def drop_plan(inputs: ArchiveInputs, by_arrival: bool = False) -> DataFrame:
         F.col("source_path").alias("path"), F.col("items_ok").alias("_bl_ok"),
         F.col("items_failed").alias("_bl_failed"))
 
+    oversized = B.books_with_oversized_prices(inputs.cells).select(
+        F.col("source_path").alias("path"), F.lit(True).alias("_oversized"))
+
     is_station = F.col("source") == K.STATION_SOURCE
     reason = (F.when(is_station & ~has_list, F.lit("no station list"))
               .when(is_station & F.col("_bad").isNotNull(), F.lit("unusable station entries"))
-              .when(~is_station & ~has_sheets, F.lit("price sheet missing")))
+              .when(~is_station & ~has_sheets, F.lit("price sheet missing"))
+              .when(F.col("_oversized").isNotNull(), F.lit("price too large")))
     planned = (drops
                .join(bad_entries, "path", "left")
                .join(station_counts, "path", "left")
                .join(gate, "path", "left")
+               .join(oversized, "path", "left")
                .withColumn("reason", reason))
     failed = F.col("reason").isNotNull()
     return planned.select(
@@ -120,11 +127,17 @@ def drop_plan(inputs: ArchiveInputs, by_arrival: bool = False) -> DataFrame:
 def restrict(inputs: ArchiveInputs, drops: DataFrame) -> ArchiveInputs:
     """Only the listed drop files and their contents.
 
-    The requested drops are few (one load, or one stream batch), so their
-    paths become a literal ``IN`` filter that Parquet pushes into the scan and
-    uses to skip row groups of other drops.
+    The paths of a few drops become a literal ``IN`` filter that Parquet pushes
+    into the scan and uses to skip row groups of other drops. More than
+    ``MOST_LITERAL_PATHS`` are joined instead.
     """
-    paths = sorted({r.path for r in drops.select("path").distinct().collect()})
+    wanted = drops.select("path").distinct()
+    paths = sorted(r.path for r in wanted.limit(MOST_LITERAL_PATHS + 1).collect())
+    if len(paths) > MOST_LITERAL_PATHS:
+        sources = wanted.withColumnRenamed("path", "source_path")
+        return ArchiveInputs(inputs.listing.join(wanted, "path", "left_semi"),
+                             inputs.feed.join(sources, "source_path", "left_semi"),
+                             inputs.cells.join(sources, "source_path", "left_semi"))
     return ArchiveInputs(inputs.listing.where(F.col("path").isin(paths)),
                          inputs.feed.where(F.col("source_path").isin(paths)),
                          inputs.cells.where(F.col("source_path").isin(paths)))
@@ -248,7 +261,7 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
     load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
     if drops is not None:
         inputs = restrict(inputs, drops)
-    plan = _materialise(spark, wh, drop_plan(inputs, by_arrival), f"plan-{load_id}", made)
+    plan = materialise(spark, wh, drop_plan(inputs, by_arrival), f"plan-{load_id}", made)
     attempted = attempted_drops(plan)
     applied = attempted.where(F.col("status") == "ok")
     stop = first_invalid(plan)
@@ -261,7 +274,7 @@ def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
     sources = wh.read("sources")
     needed = [(name, K.SOURCE_KINDS[name], urls[name]) for name in K.SOURCE_KINDS]
     ensured = MG.ensure_sources(spark, sources, needed)
-    ensured = _materialise(spark, wh, ensured, f"sources-{load_id}", made)
+    ensured = materialise(spark, wh, ensured, f"sources-{load_id}", made)
     if ensured.count() != sources.count():
         wh.replace("sources", ensured)
     sources = wh.read("sources").select(F.col("id").alias("source_id"),
@@ -298,17 +311,17 @@ def staged_merge(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs, appl
     None for a table that the drops don't touch.
     """
     priced, merged = applied_contents(inputs, applied)
-    priced = _materialise(spark, wh, priced, f"priced-{load_id}", made)
-    merged = _materialise(spark, wh, merged, f"merged-{load_id}", made)
+    priced = materialise(spark, wh, priced, f"priced-{load_id}", made)
+    merged = materialise(spark, wh, merged, f"merged-{load_id}", made)
     in_products, in_snaps = incoming_rows(priced, merged)
-    in_products = _materialise(spark, wh, in_products.join(sources, "source", "inner")
+    in_products = materialise(spark, wh, in_products.join(sources, "source", "inner")
                                .drop("source"), f"products-{load_id}", made)
     touched = _touched(in_products, ["source_id"])
     stored = wh.read("products")
     staged_products, products = None, stored
     if touched:
         of_sources = _partition_filter(touched, ["source_id"])
-        staged_products = _materialise(
+        staged_products = materialise(
             spark, wh, MG.upsert_products(stored.where(of_sources), in_products, F.lit(started)),
             f"merged-products-{load_id}", made)
         Q.check_table(spark, "products", staged_products, {"sources": wh.read("sources")})
@@ -319,12 +332,12 @@ def staged_merge(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs, appl
                                        strict=True)
                 .withColumn("period", period_of(F.col("collected_at"), F.col("source")))
                 .drop("source"))
-    in_snaps = _materialise(spark, wh, in_snaps, f"incoming-{load_id}", made)
+    in_snaps = materialise(spark, wh, in_snaps, f"incoming-{load_id}", made)
     touched = _touched(in_snaps, ["source_id", "period"])
     if not touched:
         return staged_products, None
     stored = wh.read("price_snapshots").where(_partition_filter(touched, ["source_id", "period"]))
-    staged_snapshots = _materialise(spark, wh, MG.upsert_snapshots(stored, in_snaps),
+    staged_snapshots = materialise(spark, wh, MG.upsert_snapshots(stored, in_snaps),
                                     f"merged-snapshots-{load_id}", made)
     Q.check_table(spark, "price_snapshots", staged_snapshots, {"products": products})
     return staged_products, staged_snapshots
@@ -341,11 +354,11 @@ def journal_rows(wh: Warehouse, attempted: DataFrame, sources: DataFrame,
             .select((top + run_order).cast("bigint").alias("id"), "source_id",
                      F.lit(started).alias("started_at"),
                      F.lit(finished).alias("finished_at"),
-                     "items_ok", "items_failed", "status", "drop_date",
-                     F.lit(load_id).alias("load_id")))
+                     "items_ok", "items_failed", "status", "drop_date", "path",
+                     F.col("modified_at").alias("file_time"), F.lit(load_id).alias("load_id")))
 
 
-def _materialise(spark: SparkSession, wh: Warehouse, df: DataFrame, label: str,
+def materialise(spark: SparkSession, wh: Warehouse, df: DataFrame, label: str,
                  made: list[str] | None = None) -> DataFrame:
     """Write an intermediate under the warehouse's scratch folder and read it back.
 
@@ -367,11 +380,15 @@ def journal_view(wh: Warehouse, load_id: str) -> DataFrame:
     Columns: run_order, drop_date, source, status, items_ok, items_failed,
     started_at, finished_at.
     """
+    return numbered_runs(wh, wh.read("runs").where(F.col("load_id") == load_id)).drop("path")
+
+
+def numbered_runs(wh: Warehouse, runs: DataFrame) -> DataFrame:
+    """Successive runs with source names and paths, numbered from 1. Columns: as the journal view, and path."""
     sources = wh.read("sources").select(F.col("id").alias("source_id"),
                                         F.col("name").alias("source"))
-    runs = wh.read("runs").where(F.col("load_id") == load_id)
     top = runs.select(F.min("id")).scalar()
     return (runs.join(sources, "source_id", "inner")
             .select((F.col("id") - top + 1).cast("bigint").alias("run_order"), "drop_date",
                     "source", "status", "items_ok", "items_failed", "started_at",
-                    "finished_at"))
+                    "finished_at", "path"))

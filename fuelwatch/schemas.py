@@ -94,6 +94,13 @@ RUNS = T.StructType([
     T.StructField("drop_date", T.DateType()),
 ])
 
+# Raw files held whole.
+ARCHIVE_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 # Input tables by file name.
 INPUT_TABLES = {
     "station_feed": STATION_FEED,
@@ -104,4 +111,5 @@ INPUT_TABLES = {
     "product_catalog": PRODUCTS,
     "price_history": SNAPSHOTS,
     "load_runs": RUNS,
+    "archive_files": ARCHIVE_FILES,
 }

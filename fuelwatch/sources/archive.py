@@ -38,7 +38,8 @@ def list_archive(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("array<string>").alias("content_keys"))
 
 
-def _source_of(path_col):
+def routed_source(path_col):
+    """Source that a known archive file feeds; null for other files."""
     file_name = F.regexp_extract(path_col, _KNOWN_FILE, 1)
     expr = None
     for name, source in K.RAW_FILE_SOURCES.items():
@@ -61,7 +62,7 @@ def raw_drop_scan(listing: DataFrame) -> DataFrame:
         F.lit("drop directory is not a date: "), F.col("path"))).cast("boolean")))
     return dated.select(
         drop_date.alias("drop_date"),
-        _source_of(F.col("path")).alias("source"),
+        routed_source(F.col("path")).alias("source"),
         "path", "modified_at", "size_bytes", "content_keys")
 
 

@@ -10,7 +10,7 @@ Layout under one root folder:
 * ``quarantine``       unusable entries of station drops that failed to load;
 * ``runs``             the load journal, partitioned by ``load_id`` so that a
   retried load (or a replayed stream batch) replaces its own rows instead of
-  adding copies.
+  adding copies; each row names the file it is about and when that was written.
 
 Products and snapshots also carry ``drop_date``, the drop that last wrote
 the row: a merge replaces a row only with data from the same or a newer
@@ -35,7 +35,10 @@ WAREHOUSE_SCHEMAS = {
         T.StructField("drop_date", T.DateType()),
         T.StructField("source_id", T.LongType()),
         T.StructField("period", T.DateType())]),
-    "runs": T.StructType(RUNS.fields + [T.StructField("load_id", T.StringType())]),
+    "runs": T.StructType(RUNS.fields + [
+        T.StructField("path", T.StringType()),
+        T.StructField("file_time", T.TimestampType()),
+        T.StructField("load_id", T.StringType())]),
 }
 PARTITIONS = {
     "sources": [],
@@ -156,12 +159,6 @@ class Warehouse:
          .partitionBy(*PARTITIONS[name])
          .parquet(self.path(name)))
 
-    def append(self, name: str, df: DataFrame) -> None:
-        writer = self._conform(name, df).write.mode("append")
-        if PARTITIONS[name]:
-            writer = writer.partitionBy(*PARTITIONS[name])
-        writer.parquet(self.path(name))
-
     # -------------------------------------------------------------- import
     def import_stored(self, sources: DataFrame, products: DataFrame, snapshots: DataFrame,
                       runs: DataFrame) -> None:
@@ -175,7 +172,8 @@ class Warehouse:
                      snapshots.join(owners, "product_id", "left")
                      .withColumn("drop_date", F.lit(None).cast("date"))
                      .withColumn("period", period_of(F.col("collected_at"), F.col("_source"))))
-        self.replace("runs", runs.withColumn("load_id", F.lit("stored")))
+        self.replace("runs", runs.select("*", F.lit(None).alias("path"), F.lit(None).alias("file_time"),
+                                         F.lit("stored").alias("load_id")))
 
     def stored_view(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """The four tables without the warehouse's bookkeeping columns."""
