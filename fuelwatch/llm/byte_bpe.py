@@ -130,19 +130,20 @@ def split_texts(texts: list[str], classes: np.ndarray) -> list[list[str]]:
     return [pieces[a:b] for a, b in zip([0, *(e + 1 for e in ends)], ends)]
 
 
-class TokenCache(dict):
+class TokenCache:
     """Token ids of pieces as little-endian 32-bit numbers, each merged once."""
 
     def __init__(self, merge: Callable[[list[str]], list[list[int]]]):
         self.merge = merge
+        self.ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of texts given as pieces."""
-        if len(self) > CACHED_PIECES:
-            self.clear()
-        new = list({piece for text in texts for piece in text if piece not in self})
-        self.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.merge(new))))
-        return [b"".join(map(self.__getitem__, text)) for text in texts]
+        if len(self.ids) > CACHED_PIECES:
+            self.ids.clear()
+        new = list(set().union(*texts).difference(self.ids))
+        self.ids.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.merge(new))))
+        return [b"".join(map(self.ids.__getitem__, text)) for text in texts]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -157,60 +158,64 @@ def rank_merger(ranks: dict[bytes, int]) -> Callable[[list[str]], list[list[int]
     return lambda pieces: [whole.encode_ordinary(piece) for piece in pieces]
 
 
-def text_batches(texts: list[str], limit: int = BATCH_CHARS) -> Iterator[list[str]]:
-    """Consecutive texts of about `limit` characters together; a longer one stands alone."""
-    batch, size = [], 0
-    for text in texts:
+def text_batches(column: pa.Array, limit: int = BATCH_CHARS) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts of about `limit` characters together, with the first one's place; null is empty."""
+    batch, size, first = [], 0, 0
+    for place, value in enumerate(column):
+        text = value.as_py() or ""
         if batch and size + len(text) > limit:
-            yield batch
-            batch, size = [], 0
+            yield first, batch
+            batch, size, first = [], 0, place
         batch.append(text)
         size += len(text)
     if batch:
-        yield batch
+        yield first, batch
 
 
 def encode_documents(docs: DataFrame, make_merger: Callable[[], Callable[[list[str]], list[list[int]]]],
-                     doc_id: str = "doc_id", text: str = "text",
-                     make_lengths: Callable[[], np.ndarray] | None = None) -> DataFrame:
-    """Token ids of every whole text, as `doc_id` and the binary column `token_ids`.
+                     make_columns: Callable[[], Callable[[list[bytes]], list[pa.Array]]], columns: dict[str, str],
+                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode every whole text, as `doc_id` and the columns made from the token ids.
 
-    The ids are little-endian unsigned 32-bit numbers. Null and empty texts
-    have none. Repeated rows are each encoded. With the bytes of every token,
-    the column `token_ends` tells where in the text's UTF-8 bytes each one ends.
+    `columns` has their names and types. The ids come as little-endian unsigned
+    32-bit numbers. Null and empty texts have none. Repeated rows are each encoded.
     """
-    classes = docs.sparkSession.sparkContext.broadcast(character_classes())
-    names = ["doc_id", "token_ids"] + ["token_ends"] * (make_lengths is not None)
+    context = docs.sparkSession.sparkContext
+    classes = context.broadcast(character_classes())
+    kept = context.broadcast({})  # each Python worker fills its own copy, and has it for its later tasks
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = lengths = None
         for batch in batches:
-            if cache is None:
-                cache, lengths = TokenCache(make_merger()), make_lengths and make_lengths()
-            done = 0
-            for texts in text_batches([t or "" for t in batch.column(1).to_pylist()]):
-                columns = [cache.encode(split_texts(texts, classes.value))]
-                if make_lengths:
-                    columns.append([np.cumsum(lengths[np.frombuffer(ids, "<u4")]).astype("<u4").tobytes()
-                                    for ids in columns[0]])
+            if not kept.value:
+                kept.value.update(cache=TokenCache(make_merger()), columns=make_columns())
+            for first, texts in text_batches(batch.column(1)):
+                ids = kept.value["cache"].encode(split_texts(texts, classes.value))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, len(texts)), *(pa.array(c, pa.binary()) for c in columns)], names)
-                done += len(texts)
+                    [batch.column(0).slice(first, len(texts)), *kept.value["columns"](ids)], ["doc_id", *columns])
 
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kinds = [f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}", *(f"{name} binary" for name in names[1:])]
-    return chosen.mapInArrow(encode, ", ".join(kinds))
+    kinds = {"doc_id": chosen.schema["doc_id"].dataType.simpleString()} | columns
+    return chosen.mapInArrow(encode, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
 
 
 def bpe_encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "doc_id",
                text: str = "text") -> DataFrame:
     """Encode every whole text by a rank file, without special tokens.
 
-    Returns `doc_id`, `token_ids` and `token_ends`, see `encode_documents`. The path
-    defaults to `byte_bpe_50k.tiktoken` in the folder that TOKENIZER_DIR names.
+    Returns `doc_id`, `token_ids` (little-endian unsigned 32-bit numbers) and
+    `token_ends`, which tells where in the text's UTF-8 bytes each token ends. See
+    `encode_documents` for odd rows. The path defaults to `byte_bpe_50k.tiktoken`
+    in the folder that TOKENIZER_DIR names.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks()))
-    return encode_documents(docs, lambda: rank_merger(ranks.value), doc_id, text, lambda: token_lengths(ranks.value))
+
+    def ids_and_ends() -> Callable[[list[bytes]], list[pa.Array]]:
+        lengths = token_lengths(ranks.value)
+        ends = lambda ids: np.cumsum(lengths[np.frombuffer(ids, "<u4")]).astype("<u4").tobytes()
+        return lambda texts: [pa.array(texts, pa.binary()), pa.array(map(ends, texts), pa.binary())]
+
+    return encode_documents(docs, lambda: rank_merger(ranks.value), ids_and_ends,
+                            {"token_ids": "binary", "token_ends": "binary"}, doc_id, text)
 
 
 def bpe_decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:

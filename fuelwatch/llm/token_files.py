@@ -51,19 +51,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     ordered = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    encoded = encode_documents(ordered, lambda: library_merger(model.value))
 
-    def as_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_lists(texts: list[bytes]) -> list[pa.Array]:
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            blobs = [ids + end for ids in batch.column(1).to_pylist()]
-            ids = np.frombuffer(b"".join(blobs), "<i4")
-            offsets = np.cumsum([0, *(len(b) // 4 for b in blobs)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))], ["doc_id", "token_ids"])
+        ids = np.frombuffer(b"".join(ids + end for ids in texts), "<i4")
+        offsets = np.cumsum([0, *(len(ids) // 4 + 1 for ids in texts)]).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))]
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    (encoded.mapInArrow(as_lists, f"doc_id {kind}, token_ids array<int>")
+    (encode_documents(ordered, lambda: library_merger(model.value), lambda: as_lists, {"token_ids": "array<int>"})
      .withColumn("row_order", F.monotonically_increasing_id())
      .write.option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", INDEX_ROWS)
      .option("orc.bloom.filter.columns", "doc_id").orc(path))
