@@ -154,10 +154,15 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                      words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with the least id of their component, with all columns.
 
-    A component whose ids are all null keeps all its rows, and rows that repeat
-    the kept id all stay.
+    Each text is judged by its own component, also where ids are null or stand
+    for several texts. A component whose ids are all null keeps all its rows,
+    and its rows that repeat the kept id all stay.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, words, max_bits)
-    out = fresh_name(docs, "dropped_id")
-    others = groups.where("not (doc_id <=> component_id)").select(F.col("doc_id").alias(out)).distinct()
-    return docs.join(others, docs[doc_id].eqNullSafe(others[out]), "left_anti")
+    row = fresh_name(docs, "row")
+    # A null id comes after all others.
+    keyed = docs.withColumn(row, F.struct(docs[doc_id].isNull().alias("unnamed"), docs[doc_id].alias("id"),
+                                          F.xxhash64(docs[text]).alias("text")))
+    groups = near_duplicate_groups(keyed, row, text, words, max_bits)
+    out = fresh_name(keyed, "dropped")
+    others = groups.where("not (doc_id.id <=> component_id.id)").select(F.col("doc_id").alias(out)).distinct()
+    return keyed.join(others, keyed[row].eqNullSafe(others[out]), "left_anti").drop(row)

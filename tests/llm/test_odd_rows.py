@@ -54,5 +54,13 @@ def test_odd_and_empty_tables(spark, tmp_path, name):
 def test_null_ids_and_repeated_ids_in_deduplication(spark):
     long_cut = {(r.doc_id, r.text): len(r.kept) for r in suffix_dedup.remove_repeats(odd_documents(spark)).collect()}
     assert sorted(n for (doc, text), n in long_cut.items() if text and len(text) > 1000)[0] == 0
-    left = simhash.keep_one_of_each(odd_documents(spark)).select("doc_id").collect()
-    assert sorted(r.doc_id for r in left) == [1, 1, 1, 2, 4]
+    left = simhash.keep_one_of_each(odd_documents(spark)).select("doc_id", "text").collect()
+    assert sorted(r.doc_id for r in left if r.doc_id is not None) == [1, 1, 1, 2, 4]
+    assert [r.text for r in left if r.doc_id is None] == ["no id"]
+
+
+def test_near_copies_take_no_other_text_of_their_id_along(spark):
+    copied = " ".join(f"w{i}" for i in range(400))
+    rows = [(1, copied), (2, copied), (2, "a text of its own"), (None, copied), (None, "one more without an id")]
+    left = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in left} == {rows[0], rows[2], rows[4]} and len(left) == 3
