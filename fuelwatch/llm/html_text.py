@@ -25,7 +25,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text.
-HIDDEN = set("aside button canvas dialog footer form head iframe input menu nav noscript object script select style "
+HIDDEN = set("aside button canvas dialog footer head iframe input menu nav noscript object script select style "
              "svg template textarea title".split())
 MAIN = {"article", "main"}
 #: Words in class, id and role that name what surrounds the main text.
@@ -33,6 +33,12 @@ ASIDE_WORDS = set("ad ads advert advertisement advertising adverts banner breadc
                   "consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
                   "popup promo promoted promotion related respond share sharing sidebar skip social sponsor sponsored "
                   "subscribe toolbar complementary contentinfo alert search".split())
+#: Names of what readers add, which may well be longer than the text itself.
+COMMENT_WORDS = {"comment", "comments", "disqus", "respond"}
+#: Names such as "has-sidebar" tell what is in or beside an element, not what it is.
+TELLS_OF_OTHERS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]+[a-z]+")
+#: So much text beside comments can be what they are about.
+TEXT_CHARS = 200
 #: Start tags that end an open element: the open ones, and where to stop looking.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -52,10 +58,12 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.hidden = ["html"], [-1], [False]
+        self.names: list[set[str]] = [set()]  # the words that name an element as an aside
         self.texts: list[tuple[int, str]] = []  # element and text; a null text ends a block
         self.open = [0]
         self.feed(html)
         self.close()
+        self.hide_asides()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and tag in self.tags:
@@ -67,7 +75,8 @@ class PageTree(HTMLParser):
         parent = self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.hidden.append(self.hidden[parent] or tag in HIDDEN or self.is_aside(tag, attrs))
+        self.hidden.append(self.hidden[parent] or tag in HIDDEN or self.is_unseen(tag, attrs))
+        self.names.append(self.aside_names(tag, attrs))
         if tag not in INLINE:
             self.texts.append((parent, ""))
         if tag == "br":
@@ -75,18 +84,57 @@ class PageTree(HTMLParser):
         elif tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
-    def is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """A page header, or an element whose attributes name it as an aside."""
+    def is_unseen(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """A page header, or an element that isn't shown."""
         if tag in MAIN or tag in ("html", "body"):
             return False
         if tag == "header" and not any(self.tags[i] in MAIN for i in self.open):
             return True
-        for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name in ("class", "id", "role") and value and ASIDE_WORDS & set(re.split(r"[^a-z]+", value.lower())):
-                return True
-        return False
+        return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+    def aside_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """The words by which an element may be an aside."""
+        if tag in ("html", "body"):
+            return set()
+        values = [TELLS_OF_OTHERS.sub(" ", value.lower()) for name, value in attrs
+                  if name in ("class", "id", "role") and value]
+        found = ASIDE_WORDS & set(re.split(r"[^a-z]+", " ".join(values)))
+        return found | {"form"} if tag == "form" else found
+
+    def hide_asides(self) -> None:
+        """Hide forms and elements named as asides, except those around the main text.
+
+        The `article` or `main` with the most text outside links, or else the page, holds
+        the main text. What lies around it stays, and so does what has most of its text;
+        the elements in there are judged by themselves.
+        """
+        size = len(self.tags)
+        if not any(self.names):
+            return
+        plain, in_link = [0] * size, [False] * size
+        for i in range(1, size):
+            in_link[i] = in_link[self.parents[i]] or self.tags[i] == "a"
+        for i, text in self.texts:
+            if not self.hidden[i] and not in_link[i]:
+                plain[i] += len(text.strip())
+        for i in range(size - 1, 0, -1):  # children come after their parents
+            plain[self.parents[i]] += plain[i]
+        marked = [i for i in range(size) if self.tags[i] in MAIN and plain[i] and not self.names[i]]
+        main = max(marked, key=lambda i: plain[i], default=0)
+        around, i = set(), main
+        while i >= 0:
+            around.add(i)
+            i = self.parents[i]
+        within = [False] * size
+        for i in range(size):
+            parent = self.parents[i]
+            within[i] = i == main or parent >= 0 and within[parent]
+            if parent >= 0 and self.hidden[parent]:
+                self.hidden[i] = True
+            elif self.names[i] and self.tags[i] not in MAIN and i not in around:
+                most = within[i] and 2 * plain[i] > plain[main]
+                about_other = self.names[i] & COMMENT_WORDS and plain[main] - plain[i] >= TEXT_CHARS
+                self.hidden[i] = self.hidden[i] or not most or bool(about_other)
 
     def handle_endtag(self, tag: str) -> None:
         self.end_open({tag}, set())

@@ -71,3 +71,16 @@ def test_main_text_without_what_surrounds_it():
     assert html_text.extract_text(page) == "Head & line\nSome bold text that goes on for a while.\nShort.\none\ntwo"
     assert html_text.extract_text("<article><p>Hi</article><div class=ad>A far longer text of an advert</div>") == "Hi"
     assert [html_text.extract_text(x) for x in (None, "", "<p></p>", "plain")] == ["", "", "", "plain"]
+
+
+def test_main_text_inside_elements_named_like_asides():
+    text = "A text that goes on for a while. " * 9
+    for wrapper in ('div class="content has-sidebar"', 'div class="no-comments"', 'div class="page social"', "form"):
+        for inner in ("article", "div"):
+            page = (f"<body><{wrapper}><{inner}><p>{text}</p></{inner}><div class=sidebar>Beside it</div>"
+                    f"<form>Your name</form></{wrapper.split()[0]}><p>Imprint</p>")
+            assert html_text.extract_text(page).split("\n")[0] == text.strip(), (wrapper, inner)
+            assert "Beside" not in html_text.extract_text(page) and "name" not in html_text.extract_text(page)
+    comments = f"<div id=comments><article class=comment>{'I say so too. ' * 90}</article></div>"
+    assert html_text.extract_text(f"<div><p>{text}</p></div>{comments}") == text.strip()
+    assert html_text.extract_text(f"<main><p>{text}</p>{comments}</main>") == text.strip()
