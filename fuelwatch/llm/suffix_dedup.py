@@ -34,8 +34,8 @@ CHUNK_BYTES = 8 << 20
 BLOCK_BYTES = 1 << 20
 #: Suffixes sorted together.
 SORTED_BYTES = 2 << 20
-#: Windows in a run at most.
-RUN_WINDOWS = 64
+#: Windows in a run at most. The first and the last one, which are hashed, then cover all of its bytes.
+RUN_WINDOWS = LENGTH + 1
 #: An anchor in more chunks than this has its windows collected one by one, in many tasks.
 SPREAD_CHUNKS = 200
 

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -31,6 +33,18 @@ def test_repeats_are_cut_as_by_hand(spark, options):
     assert kept == cut_by_hand(rows)
 
 
+def test_lines_that_differ_in_one_number_are_told_apart(spark):
+    texts = []
+    for seed in (30, 82, 94, 101, 177, 192):  # made-up log lines that repeat themselves
+        draw = random.Random(seed)
+        line = "".join(draw.choice("abcdefgh") for _ in range(draw.randrange(17, 34))) * 5
+        places = [draw.randrange(40, 90)] * 10
+        texts += [line[:k] + str(i) + line[k:] for i, k in enumerate(places)]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(docs).collect()} == cut_by_hand(rows)
+
+
 def test_links_join_all_close_fingerprints():
     draw = np.random.default_rng(4)
     centres = draw.integers(0, 2**64, 40, dtype=np.uint64)
