@@ -41,12 +41,16 @@ SENTENCES = {
                   "and the following disclaimer in the documentation and or other materials provided with the "
                   "distribution",
     "gpl3-named": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                "general public license as published by the free software foundation either version 3 of the license "
-                "or at your option any later version",
+    "gpl-program": "this program is free software",
+    "gpl-free": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                "published by the free software foundation either version 3 of the license or at your option any "
+                "later version",
     "by-nc-named": "licensed under cc by nc 4 0",
     "by-named": "licensed under cc by 4 0",
     "by-sa-named": "licensed under cc by sa 4 0",
+    "by-nc-full": "licensed under a creative commons attribution noncommercial 4 0 international license",
+    "by-full": "licensed under a creative commons attribution 4 0 international license",
+    "by-sa-full": "licensed under a creative commons attribution sharealike 4 0 international license",
     "cc0-named": "released under cc0 1 0",
 }
 
@@ -68,9 +72,16 @@ RULES = (
     ("CC-BY-NC-4.0", ("by-nc-named",)),
     ("CC-BY-SA-4.0", ("by-sa-named",)),
     ("CC-BY-4.0", ("by-named",)),
+    ("CC-BY-NC-4.0", ("by-nc-full",)),
+    ("CC-BY-SA-4.0", ("by-sa-full",)),
+    ("CC-BY-4.0", ("by-full",)),
     ("CC0-1.0", ("cc0-named",)),
 )
 
+#: What may stand before and after a known sentence: "this project is ...", "... see the LICENSE file for details".
+LEAD_IN = r"^(?:this|the|our|all) (?:[\p{L}\p{N}]+ ){1,4}?(?:is|are) (?=licensed |released )"
+POINTER = r" see (?:the )?(?:accompanying )?(?:licen[cs]e|copying)(?: [\p{L}\p{N}]+){0,6}$"
+
 #: A sentence with one of these is about a licence, known or not.
 LICENCE_WORDS = r"licen[cs]e|copyright|permission is|redistribut|free software|\bcc0?\b.{0,3}(by|1)"
 
@@ -80,9 +91,10 @@ def sentences(text: Column) -> Column:
 
     Sentences end at a line end, or at a full stop, colon, semicolon or mark
     before white space. A text whose licence sentences are wrapped over lines
-    is covered by joining a line to the next unless it ends a sentence.
+    is covered by joining a line to the next unless it ends a sentence. The
+    next one begins with a small letter or a bracket, but not with "(c)".
     """
-    joined = F.regexp_replace(text, r"(?<=[\w,])[ \t]*\r?\n[ \t]*(?:(?:#|//|\*)[ \t]*)?(?=[a-z])", " ")
+    joined = F.regexp_replace(text, r"(?<=[\w,])[ \t]*\r?\n[ \t]*(?:(?:#|//|\*)[ \t]*)?(?=[a-z]|\((?![cC]\)))", " ")
     about = F.filter(F.split(joined, r"\n|(?<=[.:;!?])\s+"), lambda s: s.rlike(f"(?i){LICENCE_WORDS}"))
     return F.transform(about, lambda s: F.trim(F.regexp_replace(ascii_lower(s), r"[^\p{L}\p{N}]+", " ")))
 
@@ -98,13 +110,19 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     entries at most. Returns one row per document, repeated rows included: the id,
     `licenses` (distinct, in rule order), `sentence_ids` (known sentences in
     text order) and `n_unknown` (sentences about licences that aren't known).
+    A sentence is also known without its `LEAD_IN` and `POINTER`.
     """
     ids, texts = F.array(*map(F.lit, known)), F.array(*map(F.lit, known.values()))
     speaks = F.col("text").rlike(f"(?i){LICENCE_WORDS}")
     none = F.array().cast("array<string>")
+
+    def identifier(sentence: Column) -> Column:
+        bare = F.regexp_replace(F.regexp_replace(sentence, LEAD_IN, ""), POINTER, "")
+        return F.coalesce(*(F.get(ids, (F.array_position(texts, s) - 1).cast("int")) for s in (sentence, bare)))
+
     recognised = let(
         F.when(speaks, sentences(F.col("text"))).otherwise(none),
-        lambda found: F.transform(found, lambda s: F.get(ids, (F.array_position(texts, s) - 1).cast("int"))),
+        lambda found: F.transform(found, identifier),
     )
     scanned = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).select(
         "doc_id", recognised.alias("found"))

@@ -49,6 +49,64 @@ def test_licences_by_longest_run_of_sentences(spark):
     assert found == {0: (["MIT"], 0), 1: (["Apache-2.0"], 0), 2: ([], 1), 3: ([], 0)}
 
 
+NOTICES = {
+    "Apache-2.0": """
+   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+""",
+    "MIT": """
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "BSD-3-Clause-or-2-Clause": """
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+""",
+    "GPL-3.0-or-later": """
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+""",
+    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "ISC": """
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-4.0": "This work is licensed under CC BY 4.0.",
+    "CC0-1.0": "This text is released under CC0 1.0.",
+}
+
+
+def test_every_licence_by_its_notice(spark):
+    assert set(NOTICES) == {licence for licence, _ in licenses.RULES}
+    texts = [*NOTICES.values(), "This project is licensed under the MIT License.",
+             "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.",
+             "This project is not licensed under the MIT License."]
+    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(rows_of(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == [[name] for name in [*NOTICES, "MIT", "MIT"]] + [[]]
+
+
 def test_benchmark_words_equal_brute_force(spark):
     texts = invented_texts(2, 80)
     items = [texts[3][:300], "short one", "", None, texts[5][40:400]]
