@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 #: Labelled rows that a fit uses at most, half for the dictionaries and half to calibrate.
 FIT_ROWS = 8000
-EXCERPT_BYTES = 512
-DICTIONARY_BYTES = 1 << 18
+#: Characters that each row adds to its dictionary.
+EXCERPT_CHARS = 512
 #: Texts are compressed in blocks, so that a dictionary helps all of a long text alike.
 BLOCK_BYTES = 1024
 LEVEL = 3
@@ -40,17 +40,22 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
 
 
+def compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """Compresses blocks with a dictionary, all of which is within reach."""
+    reach = (len(content) + BLOCK_BYTES).bit_length()
+    return zstandard.ZstdCompressor(
+        dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+        compression_params=zstandard.ZstdCompressionParameters.from_level(
+            LEVEL, dict_size=len(content), window_log=reach, hash_log=reach - 1, chain_log=reach - 1,
+            write_content_size=False, write_checksum=False, write_dict_id=False))
+
+
 def compressed_sizes(texts: list[str | None], good: bytes, bad: bytes) -> np.ndarray:
     """For each whole text: how much smaller the good dictionary makes it, and its smaller size, per byte.
 
     Null and empty texts have a difference of 0 and a size of 1.
     """
-    compressors = [
-        zstandard.ZstdCompressor(
-            level=LEVEL, write_content_size=False, write_checksum=False, write_dict_id=False,
-            dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-        for content in (good, bad)
-    ]
+    compressors = [compressor(content) for content in (good, bad)]
     found = np.tile([0.0, 1.0], (len(texts), 1))
     for row, text in zip(found, texts):
         data = (text or "").encode()
@@ -84,6 +89,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
                 label: str = "quality", fit_rows: int = FIT_ROWS) -> QualityModel:
     """Fit on at most `fit_rows` labelled rows, chosen by a hash of the document id.
 
+    Each dictionary holds an excerpt of every row drawn for it, a quarter of `fit_rows` at most.
     Rows without a label, held-out rows and labels of unknown documents don't
     count. With labels of fewer than two kinds every text scores that kind's share.
     """
@@ -97,11 +103,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text <> ''")
 
     size = F.char_length("text")
-    begin = 1 + F.pmod(F.xxhash64("text"), F.greatest(size - EXCERPT_BYTES, F.lit(1))).cast("int")
+    begin = 1 + F.pmod(F.xxhash64("text"), F.greatest(size - EXCERPT_CHARS, F.lit(1))).cast("int")
     excerpts = (texts.join(F.broadcast(for_dictionary[0].union(for_dictionary[1])), "id")
-                .select("draw", "label", F.substring("text", begin, F.lit(EXCERPT_BYTES)).alias("excerpt"))
+                .select("draw", "label", F.substring("text", begin, F.lit(EXCERPT_CHARS)).alias("excerpt"))
                 .orderBy("draw", "excerpt").collect())
-    good, bad = ("\n".join(r.excerpt for r in excerpts if r.label == k).encode()[:DICTIONARY_BYTES] or b"\n" * 8
+    good, bad = ("\n".join(r.excerpt for r in excerpts if r.label == k).encode() or b"\n" * 8
                  for k in (1, 0))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

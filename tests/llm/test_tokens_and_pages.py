@@ -63,6 +63,18 @@ def test_classifier_tells_held_out_texts_apart(spark, data_dir):
     assert sum(r.quality == 1 and r.score < compression_quality.THRESHOLD for r in rows) < 0.01 * len(rows)
 
 
+def test_every_chosen_row_shapes_its_dictionary(spark):
+    draw = random.Random(8)
+    texts = ["".join(draw.choices("abcdefgh ", k=600)) for _ in range(4000)]
+    docs = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "doc_id long, text string, quality int")
+    model = compression_quality.fit_quality(docs.drop("quality"), docs.drop("text"), fit_rows=2400)
+    for content in (model.good, model.bad):
+        excerpts = content.decode().split("\n")
+        assert len(excerpts) == 600 and {len(e) for e in excerpts} == {512}
+        sizes = compression_quality.compressed_sizes([excerpts[0], excerpts[-1]], content, b"\n" * 8)
+        assert (sizes[:, 1] < 0.1).all()
+
+
 def test_main_text_without_what_surrounds_it():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
     <div class="wrap"><h1>Head &amp; line</h1><p>Some <b>bold</b>
