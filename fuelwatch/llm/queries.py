@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelwatch.llm import (byte_bpe, compression_quality, decontamination, html_text, licenses, quality_rules, simhash,
-                           suffix_dedup, token_files, url_filters)
+                           source_divergence, suffix_dedup, token_files, url_filters, warc)
 from fuelwatch.session import new_job_dir
 
 #: Host and path rules of the page filter.
@@ -89,3 +89,18 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_job_dir(spark, 'tokens')}/ids"
     token_files.write_token_files(table(spark, tables_dir, "documents"), path)
     return token_files.token_positions(token_files.read_token_files(spark, path))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all pages as web archives, and read back how each one is kept."""
+    path = f"{new_job_dir(spark, 'archive')}/pages"
+    warc.write_archive(table(spark, tables_dir, "pages"), path)
+    number = lambda uri: F.substring_index(uri, ":", -1).cast("long")
+    return warc.read_archive(spark, path, payload=False).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"))
+
+
+def source_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the vocabulary of every source differs from other sources and from its language."""
+    return source_divergence.audit_sources(table(spark, tables_dir, "documents"))
