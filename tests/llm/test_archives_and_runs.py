@@ -125,7 +125,7 @@ def plain_audit(rows, least=3, top=200):
 
 
 def test_source_audit_equals_a_plain_count(spark, monkeypatch):
-    monkeypatch.setattr(source_divergence, "BLOCK_COUNTS", 20)
+    monkeypatch.setattr(source_divergence, "BLOCK_ROWS", 20)
     draw = random.Random(3)
     words = ["a", "ab", "abc", "abcd", "abcdefgh", "abcdefgi", "Abcdefghijklmnop", "abcdefghijklmnoq", "éa", "é", "日本",
              "x" * 40, "x" * 41, *(chr(97 + i) * 3 for i in range(20))]
