@@ -12,14 +12,18 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fuelwatch.llm.suffix_dedup import distinct, spread
+
 #: Symbols. White space is split by what follows it; an apostrophe that may
 #: begin a contraction by the number of letters after it.
 LETTER, NUMBER, OTHER, WHITE, LAST_SPACE, LAST_WHITE, SHORT, LONG, BREAK = range(9)
@@ -41,8 +45,10 @@ CONTINUES = {
     BREAK: (set(), FRESH),
 }
 
-BATCH_CHARS = 1 << 20
-CACHED_PIECES = 400_000
+BATCH_CHARS = 1 << 21
+#: Merged pieces that are older than this many bytes of newer ones are forgotten. Each takes so much besides its text and ids.
+CACHE_BYTES = 64 << 20
+CACHE_ENTRY_BYTES = 200
 
 
 def step(state: int, symbol: int) -> int:
@@ -119,31 +125,78 @@ def piece_starts(codes: np.ndarray, breaks: np.ndarray, classes: np.ndarray) ->
     return np.flatnonzero(STARTS[states, symbols])
 
 
-def split_texts(texts: list[str], classes: np.ndarray) -> list[list[str]]:
-    """The pieces of every text, in order."""
+def find_pieces(texts: list[str], classes: np.ndarray) -> tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts joined, their code points, start and size of each piece, and how many pieces end with each text."""
     joined = "\n".join(texts) + "\n"
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     breaks = np.cumsum([len(t) + 1 for t in texts]) - 1
     starts = piece_starts(codes, breaks, classes)
-    places, ends = starts.tolist(), np.searchsorted(starts, breaks).tolist()
-    pieces = [joined[a:b] for a, b in zip(places, places[1:])]
-    return [pieces[a:b] for a, b in zip([0, *(e + 1 for e in ends)], ends)]
+    at = np.searchsorted(starts, breaks)
+    sizes = np.diff(starts, append=len(codes))
+    return joined, codes, np.delete(starts, at), np.delete(sizes, at), at - np.arange(len(at))
+
+
+def split_texts(texts: list[str], classes: np.ndarray) -> list[list[str]]:
+    """The pieces of every text, in order."""
+    joined, _, starts, sizes, ends = find_pieces(texts, classes)
+    pieces = [joined[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
+    return [pieces[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def number_pieces(joined: str, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One number for all equal pieces, and the first piece with each number.
+
+    Pieces are told apart by a hash taken from running sums, and then compared with the first of their number.
+    """
+    powers = np.cumprod(np.full(len(codes) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * powers[:-1]))
+    keys = (sums[starts + sizes] - sums[starts]) * powers[len(codes) - starts]
+    for exact in (False, True):
+        if exact:  # two pieces share a hash
+            keys = np.array([joined[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())], object)
+        first, number = distinct(keys)
+        alike = first[number]
+        if exact or (np.array_equal(sizes[alike], sizes)
+                     and np.array_equal(codes[spread(starts[alike], sizes)], codes[spread(starts, sizes)])):
+            return number, first
 
 
 class TokenCache:
-    """Token ids of pieces as little-endian 32-bit numbers, each merged once."""
+    """Token ids of pieces as little-endian 32-bit numbers. Frequent pieces are merged once."""
 
     def __init__(self, merge: Callable[[list[str]], list[list[int]]]):
         self.merge = merge
         self.ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of texts given as pieces."""
-        if len(self.ids) > CACHED_PIECES:
-            self.ids.clear()
-        new = list(set().union(*texts).difference(self.ids))
-        self.ids.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.merge(new))))
-        return [b"".join(map(self.ids.__getitem__, text)) for text in texts]
+        self.older: dict[str, bytes] = {}
+        self.size = 0
+
+    def look_up(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each of these distinct pieces."""
+        if self.size > CACHE_BYTES:
+            self.older, self.ids, self.size = self.ids, {}, 0
+        found = list(map(self.ids.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = []
+        for i in missing:
+            found[i] = self.older.get(pieces[i])
+            if found[i] is None:
+                new.append(i)
+        for i, ids in zip(new, self.merge([pieces[i] for i in new])):
+            found[i] = array("I", ids).tobytes()
+        for i in missing:
+            self.ids[pieces[i]] = found[i]
+            self.size += CACHE_ENTRY_BYTES + len(pieces[i]) + len(found[i])
+        return found
+
+    def encode(self, texts: list[str], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and how many there are up to the end of each text."""
+        joined, codes, starts, sizes, ends = find_pieces(texts, classes)
+        number, first = number_pieces(joined, codes, starts, sizes)
+        found = self.look_up([joined[a:b] for a, b in zip(starts[first].tolist(), (starts + sizes)[first].tolist())])
+        counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins = np.cumsum(counts) - counts
+        ids = np.frombuffer(b"".join(found), "<u4")[spread(begins[number], counts[number])]
+        return ids, np.append(0, np.cumsum(counts[number]))[ends]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -173,12 +226,12 @@ def text_batches(column: pa.Array, limit: int = BATCH_CHARS) -> Iterator[tuple[i
 
 
 def encode_documents(docs: DataFrame, make_merger: Callable[[], Callable[[list[str]], list[list[int]]]],
-                     make_columns: Callable[[], Callable[[list[bytes]], list[pa.Array]]], columns: dict[str, str],
+                     make_columns: Callable[[], Callable[[np.ndarray, np.ndarray], list[pa.Array]]], columns: dict[str, str],
                      doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every whole text, as `doc_id` and the columns made from the token ids.
 
-    `columns` has their names and types. The ids come as little-endian unsigned
-    32-bit numbers. Null and empty texts have none. Repeated rows are each encoded.
+    `columns` has their names and types. They are made from the ids of several texts and
+    the number of ids up to the end of each text. Null and empty texts have none. Repeated rows are each encoded.
     """
     context = docs.sparkSession.sparkContext
     classes = context.broadcast(character_classes())
@@ -189,33 +242,49 @@ def encode_documents(docs: DataFrame, make_merger: Callable[[], Callable[[list[s
             if not kept.value:
                 kept.value.update(cache=TokenCache(make_merger()), columns=make_columns())
             for first, texts in text_batches(batch.column(1)):
-                ids = kept.value["cache"].encode(split_texts(texts, classes.value))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), *kept.value["columns"](ids)], ["doc_id", *columns])
+                made = kept.value["columns"](*kept.value["cache"].encode(texts, classes.value))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), *made], ["doc_id", *columns])
 
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kinds = {"doc_id": chosen.schema["doc_id"].dataType.simpleString()} | columns
     return chosen.mapInArrow(encode, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
 
 
-def bpe_encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "doc_id",
-               text: str = "text") -> DataFrame:
+def as_binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of all values up to each end, from the end before it on."""
+    offsets = (np.append(0, ends) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, *map(pa.py_buffer, (offsets, np.ascontiguousarray(values)))])
+
+
+def bpe_encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "doc_id", text: str = "text",
+               decoded: bool = False) -> DataFrame:
     """Encode every whole text by a rank file, without special tokens.
 
     Returns `doc_id`, `token_ids` (little-endian unsigned 32-bit numbers) and
-    `token_ends`, which tells where in the text's UTF-8 bytes each token ends. See
+    `token_ends`, which tells where in the text's UTF-8 bytes each token ends. With
+    `decoded`, the ids are also decoded at once, as by `bpe_decode`. See
     `encode_documents` for odd rows. The path defaults to `byte_bpe_50k.tiktoken`
     in the folder that TOKENIZER_DIR names.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks()))
 
-    def ids_and_ends() -> Callable[[list[bytes]], list[pa.Array]]:
+    def from_ids() -> Callable[[np.ndarray, np.ndarray], list[pa.Array]]:
         lengths = token_lengths(ranks.value)
-        ends = lambda ids: np.cumsum(lengths[np.frombuffer(ids, "<u4")]).astype("<u4").tobytes()
-        return lambda texts: [pa.array(texts, pa.binary()), pa.array(map(ends, texts), pa.binary())]
+        vocabulary, begins = token_bytes(ranks.value, lengths)
 
-    return encode_documents(docs, lambda: rank_merger(ranks.value), ids_and_ends,
-                            {"token_ids": "binary", "token_ends": "binary"}, doc_id, text)
+        def make(ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+            ends = np.cumsum(lengths[ids])
+            text_ends = np.append(0, ends)[bounds]
+            within = ends - np.repeat(np.append(0, text_ends[:-1]), np.diff(bounds, prepend=0))
+            columns = [as_binary(ids, bounds), as_binary(within.astype("<u4"), bounds)]
+            if decoded:
+                columns.append(as_binary(np.frombuffer(decode_tokens(ids, ends, vocabulary, begins), np.uint8), text_ends))
+            return columns
+
+        return make
+
+    columns = {"token_ids": "binary", "token_ends": "binary"} | ({"decoded": "binary"} if decoded else {})
+    return encode_documents(docs, lambda: rank_merger(ranks.value), from_ids, columns, doc_id, text)
 
 
 def bpe_decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -224,8 +293,7 @@ def bpe_decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = token_lengths(ranks.value)
-        vocabulary = np.frombuffer(b"".join(sorted(ranks.value, key=ranks.value.get)), np.uint8)
-        begins = np.cumsum(lengths) - lengths
+        vocabulary, begins = token_bytes(ranks.value, lengths)
         for batch in batches:
             at = batch.schema.get_field_index
             texts = [
@@ -254,6 +322,11 @@ def token_lengths(ranks: dict[bytes, int]) -> np.ndarray:
     return lengths
 
 
+def token_bytes(ranks: dict[bytes, int], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens by id, and where each token begins in them."""
+    return np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8), np.cumsum(lengths) - lengths
+
+
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 

@@ -72,8 +72,8 @@ def compression_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encoded = byte_bpe.bpe_encode(table(spark, tables_dir, "documents"))
-    return byte_bpe.bpe_decode(encoded).select(
+    encoded = byte_bpe.bpe_encode(table(spark, tables_dir, "documents"), decoded=True)
+    return encoded.select(
         "doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
 
     Each document ends with `end_id`, also one whose text is null or empty.
     Null ids come first; rows with equal ids are all written. The column
-    `row_order` ascends over all files. The tokenizer defaults to
+    `row_order` ascends over all files, and `n_tokens` tells lengths without reading the ids. The tokenizer defaults to
     `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names.
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -52,20 +52,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     ordered = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
 
-    def as_lists(texts: list[bytes]) -> list[pa.Array]:
-        end = np.array([end_id], "<u4").tobytes()
-        ids = np.frombuffer(b"".join(ids + end for ids in texts), "<i4")
-        offsets = np.cumsum([0, *(len(ids) // 4 + 1 for ids in texts)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))]
+    def as_lists(ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        with_ends = pa.array(np.insert(ids, bounds, end_id).view("<i4"))
+        offsets = np.append(0, bounds + np.arange(1, len(bounds) + 1)).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(offsets), with_ends)]
 
     (encode_documents(ordered, lambda: library_merger(model.value), lambda: as_lists, {"token_ids": "array<int>"})
+     .withColumn("n_tokens", F.size("token_ids").cast("long"))
      .withColumn("row_order", F.monotonically_increasing_id())
      .write.option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", INDEX_ROWS)
      .option("orc.bloom.filter.columns", "doc_id").orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a folder of token files: `doc_id`, `token_ids`, `row_order`."""
+    """The documents of a folder of token files: `doc_id`, `token_ids`, `n_tokens`, `row_order`."""
     return spark.read.orc(path)
 
 
@@ -80,15 +80,16 @@ def token_positions(tokens: DataFrame) -> DataFrame:
             lists = batch.column(2)
             ids = lists.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False)
             bounds = lists.offsets.to_numpy()
-            sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])]
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(np.diff(bounds).astype(np.int64)),
                  pa.array(sums, pa.int64())], ["doc_id", "row_order", "n_tokens", "ids_crc32"])
 
     chosen = tokens.select("doc_id", "row_order", "token_ids")
+    part = F.shiftright("row_order", 33).alias("part")  # one for each written partition
     counted = (chosen.mapInArrow(sum_up, f"{column_types(chosen.drop('token_ids'))}, n_tokens bigint, ids_crc32 bigint")
-               .withColumn("part", F.shiftright("row_order", 33)))  # one for each written partition
-    parts = (counted.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
+               .withColumn("part", part))
+    parts = (tokens.groupBy(part).agg(F.sum("n_tokens").alias("in_part"))
              .withColumn("before_part", F.sum("in_part").over(Window.orderBy("part")) - F.col("in_part")))
     within = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("row_order")) - F.col("n_tokens")
     return (counted.withColumn("within", within).join(parts, "part")
