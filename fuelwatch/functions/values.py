@@ -21,9 +21,10 @@ _BLANK = f"^{_SPACE}*$"
 _PRICE_PADDED = f"^{_SPACE}*([0-9]+(?:[,.][0-9]+)?){_SPACE}*$"
 # A feed coordinate: optional sign, digits, optional decimal comma or point part.
 _COORD_PADDED = f"^{_SPACE}*([+-]?[0-9]+(?:[,.][0-9]+)?){_SPACE}*$"
-# Blank or well formed, in one match: what a loadable field may hold. A price
-# of more than seven integer digits doesn't fit the stored type.
-_PRICE_OR_BLANK = f"^{_SPACE}*(0*[0-9]{{1,7}}([,.][0-9]+)?)?{_SPACE}*$"
+# Blank or well formed, in one match: what a loadable field may hold. The
+# stored type has seven integer digits, so a price that rounds up to 10,000,000 doesn't fit.
+_TOO_LARGE = "0*9{7}[,.]999[5-9]"
+_PRICE_OR_BLANK = f"^{_SPACE}*((?!{_TOO_LARGE})0*[0-9]{{1,7}}([,.][0-9]+)?)?{_SPACE}*$"
 _COORD_OR_BLANK = f"^{_SPACE}*([+-]?[0-9]+([,.][0-9]+)?)?{_SPACE}*$"
 
 _MILLI = Decimal("0.001")

@@ -25,14 +25,16 @@ from fuelwatch.operators import trends as TR
 from fuelwatch.operators.marts import Marts
 from fuelwatch.operators import merge as MG
 from fuelwatch.operators import quality as Q
+from fuelwatch.plans import weekly_changes
 from fuelwatch.plans.archive_load import load_files, publish_marts
 from fuelwatch.plans.loads import DEFAULT_BASE_URLS, ArchiveInputs, apply_load, journal_view, numbered_runs
+from fuelwatch.plans.stored_marts import refresh_marts
 from fuelwatch.operators.mart_views import create_mart_views
 from fuelwatch.schemas import INPUT_TABLES
 from fuelwatch.session import new_job_dir
 from fuelwatch.streaming.incremental import run_until_done, start_file_load, start_incremental_load
 from fuelwatch.streaming.national_avg import read_averages, start_national_avg
-from fuelwatch.sources import archive, pages
+from fuelwatch.sources import archive, pages, workbook
 from fuelwatch.sources.tables import Tables
 from fuelwatch.sources.warehouse import Warehouse
 
@@ -89,6 +91,13 @@ def station_feed_scan(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bulletin
 
+def workbook_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Typed cells of the archived bulletin workbooks."""
+    files = Tables(spark, root).archive_files
+    books = files.where(archive.routed_source(F.col("path")) == K.BULLETIN_SOURCE)
+    return workbook.workbook_scan(books.select(F.col("path").alias("source_path"), "content"))
+
+
 def bulletin_price_columns(spark: SparkSession, root: str) -> DataFrame:
     return B.bulletin_price_columns(Tables(spark, root).bulletin_cells)
 
@@ -358,6 +367,60 @@ def merge_archive_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return wh.snapshot_keys().select(*SNAPSHOT_COLUMNS)
 
 
+def assign_warehouse_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's id before and after the archive is applied onto the stored tables."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    apply_load(spark, wh, archive_inputs(spark, root))
+    before = Tables(spark, root).product_catalog.select("source_id", "external_id", F.col("id").alias("stored_id"))
+    names = wh.read("sources").select(F.col("id").alias("source_id"), F.col("name").alias("source"))
+    return (wh.read("products").join(names, "source_id").join(before, ["source_id", "external_id"], "left")
+            .select("source", "external_id", "stored_id", F.col("id").alias("product_id")))
+
+
+def price_facts_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every station price after the archive is applied, under the station's attributes of its day."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    apply_load(spark, wh, archive_inputs(spark, root))
+    sources, products, snapshots, _ = wh.stored_view()
+    t = Tables(spark, root)
+    stations = t.feed_sources.where(F.col("name") == K.STATION_SOURCE).select(F.col("id").alias("source_id"))
+    return TR.price_facts_as_of(Marts(sources, products, snapshots).station_facts, station_attr_history(spark, root),
+                                t.product_catalog.join(stations, "source_id", "left_semi"))
+
+
+def refresh_stored_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Store the marts, apply the archive, and bring the stored marts up to date; the regional spread afterwards."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    refresh_marts(spark, wh)
+    apply_load(spark, wh, archive_inputs(spark, root))
+    refresh_marts(spark, wh)
+    return wh.read("mart_regional_spread").select(
+        "dimension", "name", "category", "price_date", "avg_price_eur", "min_price_eur", "max_price_eur", "n_stations")
+
+
+def coverage_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Station coverage of every month, every year and all time after the archive is applied."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    apply_load(spark, wh, archive_inputs(spark, root))
+    refresh_marts(spark, wh)
+    return ST.coverage_by_period(wh.read("coverage_days"))
+
+
+def load_changed_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Load all workbooks onto the stored tables; the weeks that each added or revised."""
+    wh = new_warehouse(spark, root, with_stored=True)
+    return weekly_changes.load_changed_weeks(spark, wh, archive_inputs(spark, root))
+
+
+def warehouse_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The stored price history against a replay of the archive, by source and day."""
+    t = Tables(spark, root)
+    products = t.product_catalog.select(F.col("id").alias("product_id"), "external_id", "source_id")
+    names = t.feed_sources.select(F.col("id").alias("source_id"), F.col("name").alias("source"))
+    stored = t.price_history.join(products, "product_id").join(names, "source_id")
+    return Q.warehouse_drift(stored, replay_archive(spark, root))
+
+
 def load_archive_files(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Load the archived files into the warehouse at ``location`` and publish its marts.
 

@@ -9,12 +9,10 @@ does overwrite a stored value.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelwatch.schemas import ATTRS
-from fuelwatch.sources.warehouse import stable_id
 
 _EPOCH = "0001-01-01"
 
@@ -45,55 +43,62 @@ def ensure_sources(spark: SparkSession, sources: DataFrame,
     return sources.select("id", "name", "kind", "base_url").unionByName(added)
 
 
-def upsert_products(stored: DataFrame, incoming: DataFrame, load_time: Column) -> DataFrame:
-    """Merge products on (source_id, external_id).
+def merge_products(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored products after a merge on (source_id, external_id).
 
     ``incoming``: source_id, external_id, title, category, attrs, drop_date.
     A match keeps id, category, url and first_seen_at and takes title and
-    the whole attrs struct; a new key gets a hashed id, url null and
-    first_seen_at = ``load_time``. Nothing is deleted.
+    the whole attrs struct. ``relabelled`` tells whether a mart shows the product
+    under another name afterwards.
     """
-    s = stored.withColumn("_st", F.lit(True)).alias("s")
-    i = incoming.withColumn("_in", F.lit(True)).alias("i")
-    key = ["source_id", "external_id"]
+    joined = (stored.withColumn("_st", F.lit(True)).alias("s")
+              .join(incoming.withColumn("_in", F.lit(True)).alias("i"), ["source_id", "external_id"], "left"))
     take = _incoming_wins()
-    joined = s.join(i, key, "full_outer")
+    attrs = F.when(take, F.col("i.attrs").cast(ATTRS)).otherwise(F.col("s.attrs"))
+    same = F.lit(True)
+    for label in ("brand", "province", "country"):
+        same = same & attrs[label].eqNullSafe(F.col(f"s.attrs.{label}"))
     return joined.select(
-        F.coalesce(F.col("s.id"), stable_id(F.col("source_id"), F.col("external_id"))).alias("id"),
-        "source_id", "external_id",
+        "s.id", "source_id", "external_id",
         F.when(take, F.col("i.title")).otherwise(F.col("s.title")).alias("title"),
-        F.coalesce(F.col("s.category"), F.col("i.category")).alias("category"),
-        F.col("s.url").alias("url"),
-        F.when(take, F.col("i.attrs").cast(ATTRS)).otherwise(F.col("s.attrs")).alias("attrs"),
-        F.coalesce(F.col("s.first_seen_at"), load_time).alias("first_seen_at"),
-        F.when(take, F.col("i.drop_date")).otherwise(F.col("s.drop_date")).alias("drop_date"))
+        "s.category", "s.url", attrs.alias("attrs"), "s.first_seen_at",
+        F.when(take, F.col("i.drop_date")).otherwise(F.col("s.drop_date")).alias("drop_date"),
+        (~same).alias("relabelled"))
+
+
+def new_products(stored: DataFrame, incoming: DataFrame, load_time: Column) -> DataFrame:
+    """Incoming products whose key isn't stored, without an id."""
+    return incoming.join(stored, ["source_id", "external_id"], "left_anti").select(
+        "source_id", "external_id", "title", "category", F.lit(None).cast("string").alias("url"),
+        F.col("attrs").cast(ATTRS).alias("attrs"), load_time.alias("first_seen_at"), "drop_date",
+        F.lit(False).alias("relabelled"))
 
 
-def upsert_snapshots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge snapshots on (product_id, collected_at).
+def merge_snapshots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored snapshots after a merge on (product_id, collected_at).
 
     ``incoming``: product_id, collected_at, price_eur, price_pre_tax_eur,
     drop_date, source_id, period. A match takes both prices (a null pre-tax
-    price included) and keeps id and is_available; a new key gets a hashed
-    id and is_available true. Stored rows without a match stay.
+    price included) and keeps id and is_available; ``changed`` tells whether one differs.
+    Stored rows without a match stay.
     """
-    s = stored.withColumn("_st", F.lit(True)).alias("s")
-    i = incoming.withColumn("_in", F.lit(True)).alias("i")
+    prices = ["price_eur", "price_pre_tax_eur"]
+    joined = (stored.withColumn("_st", F.lit(True)).alias("s")
+              .join(incoming.select("product_id", "collected_at", *prices, "drop_date").withColumn("_in", F.lit(True)).alias("i"),
+                    ["product_id", "collected_at"], "left"))
     take = _incoming_wins()
-    joined = s.join(i, ["product_id", "collected_at"], "full_outer")
+    new = {name: F.when(take, F.col(f"i.{name}")).otherwise(F.col(f"s.{name}")) for name in (*prices, "drop_date")}
+    same = new["price_eur"].eqNullSafe(F.col("s.price_eur")) & new["price_pre_tax_eur"].eqNullSafe(F.col("s.price_pre_tax_eur"))
+    return joined.select(
+        "s.id", "product_id", "collected_at", *(new[name].alias(name) for name in prices), "s.is_available",
+        new["drop_date"].alias("drop_date"), "s.source_id", "s.period", (~same).alias("changed"))
 
-    def pick(name: str) -> Column:
-        return F.when(take, F.col(f"i.{name}")).otherwise(F.col(f"s.{name}"))
 
-    return joined.select(
-        F.coalesce(F.col("s.id"), stable_id(F.col("product_id"), F.col("collected_at"))).alias("id"),
-        "product_id", "collected_at",
-        pick("price_eur").alias("price_eur"),
-        pick("price_pre_tax_eur").alias("price_pre_tax_eur"),
-        F.coalesce(F.col("s.is_available"), F.lit(True)).alias("is_available"),
-        pick("drop_date").alias("drop_date"),
-        F.coalesce(F.col("s.source_id"), F.col("i.source_id")).alias("source_id"),
-        F.coalesce(F.col("s.period"), F.col("i.period")).alias("period"))
+def new_snapshots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming snapshots whose key isn't stored, without an id."""
+    return incoming.join(stored, ["product_id", "collected_at"], "left_anti").select(
+        "product_id", "collected_at", "price_eur", "price_pre_tax_eur", F.lit(True).alias("is_available"),
+        "drop_date", "source_id", "period", F.lit(True).alias("changed"))
 
 
 def resolve_product_ids(incoming: DataFrame, products: DataFrame, strict: bool = False

@@ -136,3 +136,20 @@ def product_keys(products: DataFrame, sources: DataFrame) -> DataFrame:
             .select("id", "source", "external_id", "owner", "fuel", "expected_title",
                     F.coalesce(F.col("title") == F.col("expected_title"), F.lit(False))
                     .alias("title_ok")))
+
+
+def warehouse_drift(stored: DataFrame, archive: DataFrame) -> DataFrame:
+    """Stored prices against those that the raw archive gives, by source and day.
+
+    Both have source, external_id, collected_at, price_eur and price_pre_tax_eur;
+    the archive has each key once, and a key that is stored twice counts twice.
+    Columns: source, collected_at, n_equal, n_different, n_only_stored, n_only_archive.
+    """
+    prices = F.struct("price_eur", "price_pre_tax_eur")
+    key = ["source", "external_id", "collected_at"]
+    sides = stored.select(*key, prices.alias("stored")).join(archive.select(*key, prices.alias("archived")), key, "full_outer")
+    here, there = F.col("stored").isNotNull(), F.col("archived").isNotNull()
+    equal = F.col("stored").eqNullSafe(F.col("archived"))
+    return sides.groupBy("source", "collected_at").agg(
+        F.count_if(here & there & equal).alias("n_equal"), F.count_if(here & there & ~equal).alias("n_different"),
+        F.count_if(here & ~there).alias("n_only_stored"), F.count_if(~here & there).alias("n_only_archive"))

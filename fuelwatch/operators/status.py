@@ -131,3 +131,27 @@ def rewritten_drop_audit(drops: DataFrame, runs: DataFrame, sources: DataFrame)
             .select("drop_date", "source", "path", "modified_at", "last_ok_start",
                     F.when(F.col("last_ok_start").isNull(), F.lit("never_loaded"))
                     .otherwise(F.lit("changed_after_load")).alias("reason")))
+
+
+# 2^14 registers: a standard error of 0.8 %, and exact counts of up to a few hundred stations.
+SKETCH_BITS = 14
+
+
+def coverage_days(station_facts: DataFrame) -> DataFrame:
+    """One summary per day: its prices, and a mergeable sketch of the stations priced. Columns: day, points, stations."""
+    return station_facts.groupBy(F.col("collected_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("points"), F.hll_sketch_agg(K.key_owner(F.col("external_id")), SKETCH_BITS).alias("stations"))
+
+
+def coverage_by_period(days: DataFrame) -> DataFrame:
+    """Coverage of every month and year and of all time, from :func:`coverage_days` alone.
+
+    Columns: period, period_start, stations_est, points, days.
+    """
+    starts = F.array(*[F.struct(F.lit(name).alias("period"), start.alias("start")) for name, start in (
+        ("month", F.trunc("day", "month")), ("year", F.trunc("day", "year")), ("all", F.lit(None).cast("date")))])
+    return (days.select("*", F.inline(starts)).groupBy("period", "start")
+            .agg(F.coalesce("start", F.min("day")).alias("period_start"),
+                 F.hll_sketch_estimate(F.hll_union_agg("stations")).cast("double").alias("stations_est"),
+                 F.sum("points").alias("points"), F.count(F.lit(1)).alias("days"))
+            .drop("start"))

@@ -12,8 +12,9 @@ Every load, whatever its size, runs the same plan:
    snapshots are already unique per (station, fuel, day), so they pass
    without a shuffle; only products and the bulletin's restated weeks are
    reduced with ``max_by`` on their key.
-4. One merge per table, in the order sources, products, snapshots, runs,
-   rewriting only the partitions the incoming rows touch.
+4. Every drop gets a run that is open until the load ends. The merged
+   partitions of all tables are written aside and checked, then swapped in
+   together (:mod:`fuelwatch.plans.staging`).
 
 Because rows carry the drop that wrote them, and a merge never lets an
 older drop overwrite a newer one, repeating a load or applying drops in
@@ -26,8 +27,9 @@ import datetime as dt
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelwatch.functions import keys as K
@@ -35,7 +37,8 @@ from fuelwatch.operators import bulletin as B
 from fuelwatch.operators import merge as MG
 from fuelwatch.operators import quality as Q
 from fuelwatch.operators import stations as S
-from fuelwatch.schemas import ATTRS
+from fuelwatch.plans.staging import READY, StagedLoad, finish_writes
+from fuelwatch.schemas import ATTRS, SOURCES
 from fuelwatch.sources.archive import raw_drop_scan
 from fuelwatch.sources.warehouse import Warehouse, period_of
 
@@ -248,68 +251,86 @@ def _partition_filter(values: list[tuple], part_cols: list[str]):
 
 def apply_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs,
                drops: DataFrame | None = None, load_id: str | None = None,
-               base_urls: dict[str, str] | None = None, by_arrival: bool = False
-               ) -> LoadResult:
+               base_urls: dict[str, str] | None = None, by_arrival: bool = False,
+               only_changes: bool = False) -> LoadResult:
     """Load the listed drops (or the subset ``drops`` of them) into ``wh``.
 
     Drops are processed by date, stations first, unless ``by_arrival``
     orders them by modification time (a stream of arriving files). Reusing a
     ``load_id`` replaces that load's journal rows instead of adding more.
+    With ``only_changes``, prices that are stored already are passed over, and
+    partitions without a new one aren't written.
+
+    An error before the tables are touched leaves them as they were, and the
+    runs as failed. If the load breaks off later, its runs stay open as
+    ``running``; the next load completes the tables, and
+    :func:`fuelwatch.plans.recovery.recover_loads` also settles the runs.
     """
     started = dt.datetime.now(dt.timezone.utc)
-    made: list[str] = []
     load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
+    finish_writes(spark, wh)
     if drops is not None:
         inputs = restrict(inputs, drops)
-    plan = materialise(spark, wh, drop_plan(inputs, by_arrival), f"plan-{load_id}", made)
-    attempted = attempted_drops(plan)
-    applied = attempted.where(F.col("status") == "ok")
-    stop = first_invalid(plan)
-    if stop:
-        log.warning("load stops at invalid drop %s %s: %s", *stop)
-        quarantine_failed(wh, inputs, attempted)
-
-    # 1. sources: add the loaded sources when their names are missing.
-    urls = dict(DEFAULT_BASE_URLS, **(base_urls or {}))
-    sources = wh.read("sources")
-    needed = [(name, K.SOURCE_KINDS[name], urls[name]) for name in K.SOURCE_KINDS]
-    ensured = MG.ensure_sources(spark, sources, needed)
-    ensured = materialise(spark, wh, ensured, f"sources-{load_id}", made)
-    if ensured.count() != sources.count():
-        wh.replace("sources", ensured)
-    sources = wh.read("sources").select(F.col("id").alias("source_id"),
-                                        F.col("name").alias("source"))
 
-    # 2. Stage and check both merged tables; only then swap either. Whatever
-    # fails before that leaves them as they were, and is journalled.
+    # 1. sources that are missing, and an open run for every drop
+    sources = loaded_sources(spark, wh, base_urls)
+    listed = raw_drop_scan(inputs.listing).withColumn("run_key", _order(by_arrival))
+    opened = journal_rows(wh, with_counts(listed, "running"), sources, started, None, load_id)
+    wh.replace_partitions("runs", opened)
+
+    made: list[str] = []
+    attempted = with_counts(listed, "failed")
     try:
-        products, snapshots = staged_merge(spark, wh, inputs, applied, sources, started, load_id, made)
+        plan = materialise(spark, wh, drop_plan(inputs, by_arrival), f"plan-{load_id}", made)
+        attempted = attempted_drops(plan)
+        stop = first_invalid(plan)
+        if stop:
+            log.warning("load stops at invalid drop %s %s: %s", *stop)
+            quarantine_failed(wh, inputs, attempted)
+        # 2. write the merged partitions of all tables aside and check them
+        staged = stage_load(spark, wh, inputs, attempted.where(F.col("status") == "ok"), sources, started, load_id, made,
+                            only_changes)
     except Exception:
-        failed = attempted.withColumn("status", F.lit("failed"))
+        failed = with_counts(attempted, "failed")
         wh.replace_partitions("runs", journal_rows(wh, failed, sources, started,
                                                    dt.datetime.now(dt.timezone.utc), load_id))
         wh.remove_scratch(made)
         raise
-    if products is not None:
-        wh.replace_partitions("products", products)
-    if snapshots is not None:
-        wh.replace_partitions("price_snapshots", snapshots)
 
-    # 3. journal: one row per attempted drop, ids after the current maximum
+    # 3. swap them in, then close the runs
+    staged.mark(READY)
+    staged.swap_in()
     finished = dt.datetime.now(dt.timezone.utc)
-    runs = journal_rows(wh, attempted, sources, started, finished, load_id)
-    wh.replace_partitions("runs", runs)
+    wh.replace_partitions("runs", journal_rows(wh, attempted, sources, started, finished, load_id))
     wh.remove_scratch(made)
     return LoadResult(wh.read("runs").where(F.col("load_id") == load_id), stop, load_id)
 
 
-def staged_merge(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs, applied: DataFrame,
-                 sources: DataFrame, started: dt.datetime, load_id: str, made: list[str]
-                 ) -> tuple[DataFrame | None, DataFrame | None]:
-    """The touched partitions of products and snapshots after the merge, written aside and checked.
+def with_counts(drops: DataFrame, status: str) -> DataFrame:
+    """Drops with one status and nothing loaded."""
+    return (drops.withColumn("status", F.lit(status)).withColumn("items_ok", F.lit(0).cast("bigint"))
+            .withColumn("items_failed", F.lit(0).cast("bigint")))
 
-    None for a table that the drops don't touch.
-    """
+
+def loaded_sources(spark: SparkSession, wh: Warehouse, base_urls: dict[str, str] | None = None) -> DataFrame:
+    """Source ids by name, after adding the loaded sources whose names are missing."""
+    urls = dict(DEFAULT_BASE_URLS, **(base_urls or {}))
+    sources = wh.read("sources")
+    known = {row.name for row in sources.where(F.col("name").isin(list(K.SOURCE_KINDS))).select("name").collect()}
+    if known != set(K.SOURCE_KINDS):
+        needed = [(name, kind, urls[name]) for name, kind in K.SOURCE_KINDS.items()]
+        # The few rows are fixed first, since the write replaces the table they come from.
+        rows = MG.ensure_sources(spark, sources, needed).collect()
+        wh.replace("sources", spark.createDataFrame(rows, SOURCES))
+    return wh.read("sources").select(F.col("id").alias("source_id"), F.col("name").alias("source"))
+
+
+def stage_load(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs, applied: DataFrame,
+               sources: DataFrame, started: dt.datetime, load_id: str, made: list[str],
+               only_changes: bool = False) -> StagedLoad:
+    """Write aside and check what the touched partitions of products and snapshots will hold."""
+    staged = StagedLoad(spark, wh, f"{load_id}-{uuid.uuid4().hex[:8]}")
+    made.append(staged.folder)
     priced, merged = applied_contents(inputs, applied)
     priced = materialise(spark, wh, priced, f"priced-{load_id}", made)
     merged = materialise(spark, wh, merged, f"merged-{load_id}", made)
@@ -317,43 +338,62 @@ def staged_merge(spark: SparkSession, wh: Warehouse, inputs: ArchiveInputs, appl
     in_products = materialise(spark, wh, in_products.join(sources, "source", "inner")
                                .drop("source"), f"products-{load_id}", made)
     touched = _touched(in_products, ["source_id"])
+    if not touched:
+        return staged
     stored = wh.read("products")
-    staged_products, products = None, stored
-    if touched:
-        of_sources = _partition_filter(touched, ["source_id"])
-        staged_products = materialise(
-            spark, wh, MG.upsert_products(stored.where(of_sources), in_products, F.lit(started)),
-            f"merged-products-{load_id}", made)
-        Q.check_table(spark, "products", staged_products, {"sources": wh.read("sources")})
-        products = stored.where(~of_sources).unionByName(staged_products.select(stored.columns))
+    of_sources = _partition_filter(touched, ["source_id"])
+    old = existing(stored.where(of_sources))
+    found = staged.stage("products", old and MG.merge_products(old, in_products),
+                         MG.new_products(old, in_products, F.lit(started)) if old else
+                         MG.new_products(stored.limit(0), in_products, F.lit(started)), highest_id(stored))
+    Q.check_table(spark, "products", found, {"sources": wh.read("sources")})
+    products = stored.where(~of_sources).unionByName(found.select(stored.columns))
 
     # Snapshots get the ids that the products have after the merge.
-    in_snaps = (MG.resolve_product_ids(in_snaps.join(sources, "source", "inner"), products,
-                                       strict=True)
-                .withColumn("period", period_of(F.col("collected_at"), F.col("source")))
-                .drop("source"))
-    in_snaps = materialise(spark, wh, in_snaps, f"incoming-{load_id}", made)
+    in_snaps = in_snaps.join(sources, "source", "inner").withColumn(
+        "period", period_of(F.col("collected_at"), F.col("source"))).drop("source")
+    if only_changes:
+        same = ["product_id", "collected_at", "price_eur", "price_pre_tax_eur"]
+        stored = wh.read("price_snapshots").select(*same).alias("s")
+        known = MG.resolve_product_ids(in_snaps, products, strict=True).alias("i")
+        equal = reduce(Column.__and__, [F.col(f"i.{c}").eqNullSafe(F.col(f"s.{c}")) for c in same])
+        in_snaps = materialise(spark, wh, known.join(stored, equal, "left_anti").drop("product_id"), f"news-{load_id}", made)
     touched = _touched(in_snaps, ["source_id", "period"])
-    if not touched:
-        return staged_products, None
-    stored = wh.read("price_snapshots").where(_partition_filter(touched, ["source_id", "period"]))
-    staged_snapshots = materialise(spark, wh, MG.upsert_snapshots(stored, in_snaps),
-                                    f"merged-snapshots-{load_id}", made)
-    Q.check_table(spark, "price_snapshots", staged_snapshots, {"products": products})
-    return staged_products, staged_snapshots
+    relabelled = found.where("relabelled").select("source_id", F.lit(None).cast("date").alias("changed_day"),
+                                                  F.col("id").alias("relabelled_id"))
+    if touched:
+        in_snaps = MG.resolve_product_ids(in_snaps, products, strict=True)
+        stored = wh.read("price_snapshots")
+        old = existing(stored.where(_partition_filter(touched, ["source_id", "period"])))
+        found = staged.stage("price_snapshots", old and MG.merge_snapshots(old, in_snaps),
+                             MG.new_snapshots(old or stored.limit(0), in_snaps), highest_id(stored))
+        Q.check_table(spark, "price_snapshots", found, {"products": products})
+        days = found.where("changed").select("source_id", F.col("collected_at").alias("changed_day")).distinct()
+        relabelled = relabelled.unionByName(days, allowMissingColumns=True)
+    staged.write_changes(relabelled.withColumn("load_id", F.lit(load_id)))
+    return staged
+
+
+def existing(rows: DataFrame) -> DataFrame | None:
+    """The rows, or None if there are none, so that first loads needn't join with nothing."""
+    return None if rows.isEmpty() else rows
+
+
+def highest_id(stored: DataFrame) -> Column:
+    return F.lit(stored.agg(F.max("id")).first()[0] or 0)
 
 
-def journal_rows(wh: Warehouse, attempted: DataFrame, sources: DataFrame,
-                 started: dt.datetime, finished: dt.datetime, load_id: str) -> DataFrame:
-    """Run rows in processing order, numbered after the highest stored run id."""
+def journal_rows(wh: Warehouse, drops: DataFrame, sources: DataFrame,
+                 started: dt.datetime, finished: dt.datetime | None, load_id: str) -> DataFrame:
+    """Run rows in processing order, numbered after the highest run id of other loads."""
     prior = wh.read("runs").where(F.col("load_id") != load_id)
     top = prior.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    # One row per attempted drop file: small enough for an ordered window.
+    # One row per drop file: small enough for an ordered window.
     run_order = F.row_number().over(Window.orderBy("run_key"))
-    return (attempted.join(sources, "source", "inner")
+    return (drops.join(sources, "source", "inner")
             .select((top + run_order).cast("bigint").alias("id"), "source_id",
                      F.lit(started).alias("started_at"),
-                     F.lit(finished).alias("finished_at"),
+                     F.lit(finished).cast("timestamp").alias("finished_at"),
                      "items_ok", "items_failed", "status", "drop_date", "path",
                      F.col("modified_at").alias("file_time"), F.lit(load_id).alias("load_id")))
 

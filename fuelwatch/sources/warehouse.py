@@ -8,6 +8,9 @@ Layout under one root folder:
   collection day for stations, the year for the bulletin), so a daily station
   load rewrites one day of one source;
 * ``quarantine``       unusable entries of station drops that failed to load;
+* ``changes``          for each load, the days whose prices it changed and the
+  products it labelled anew, from which the stored marts (``mart_...``, by day)
+  are brought up to date; ``mart_refreshes`` names the loads they follow;
 * ``runs``             the load journal, partitioned by ``load_id`` so that a
   retried load (or a replayed stream batch) replaces its own rows instead of
   adding copies; each row names the file it is about and when that was written.
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fuelwatch.schemas import PRODUCTS, RUNS, SNAPSHOTS, SOURCES
+from fuelwatch.schemas import PRICE, PRODUCTS, RUNS, SNAPSHOTS, SOURCES
 
 WAREHOUSE_SCHEMAS = {
     "sources": SOURCES,
@@ -39,12 +42,37 @@ WAREHOUSE_SCHEMAS = {
         T.StructField("path", T.StringType()),
         T.StructField("file_time", T.TimestampType()),
         T.StructField("load_id", T.StringType())]),
+    "changes": T.StructType([
+        T.StructField("source_id", T.LongType()),
+        T.StructField("changed_day", T.DateType()),
+        T.StructField("relabelled_id", T.LongType()),
+        T.StructField("load_id", T.StringType())]),
+}
+_TEXT, _COUNT, _DAY = T.StringType(), T.LongType(), T.DateType()
+# Tables computed from the others.
+DERIVED = {
+    "mart_refreshes": {"version": _COUNT, "load_id": _TEXT},
+    "mart_price_history": {"series": _TEXT, "country": _TEXT, "category": _TEXT, "price_date": _DAY, "price_eur": PRICE,
+                           "price_pre_tax_eur": PRICE, "n_products": _COUNT},
+    "mart_regional_spread": {"dimension": _TEXT, "name": _TEXT, "category": _TEXT, "price_date": _DAY, "avg_price_eur": PRICE,
+                             "min_price_eur": PRICE, "max_price_eur": PRICE, "n_stations": _COUNT},
+    "mart_spain_vs_eu": {"week": _DAY, "country": _TEXT, "category": _TEXT, "price_eur": PRICE, "price_pre_tax_eur": PRICE,
+                         "tax_share": T.DecimalType(15, 3)},
+    "coverage_days": {"day": _DAY, "points": _COUNT, "stations": T.BinaryType()},
 }
+WAREHOUSE_SCHEMAS |= {table: T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+                      for table, columns in DERIVED.items()}
 PARTITIONS = {
     "sources": [],
     "products": ["source_id"],
     "price_snapshots": ["source_id", "period"],
     "runs": ["load_id"],
+    "changes": ["load_id"],
+    "mart_refreshes": ["load_id"],
+    "mart_price_history": ["price_date"],
+    "mart_regional_spread": ["price_date"],
+    "mart_spain_vs_eu": ["week"],
+    "coverage_days": ["day"],
 }
 # Column order as stored (partition columns last, as Spark writes them).
 _ORDER = {
@@ -70,15 +98,6 @@ def period_of(collected_at, source):
     return expr.otherwise(F.trunc(collected_at, "month"))
 
 
-def stable_id(*cols) -> F.Column:
-    """Non-negative 63-bit id hashed from a natural key.
-
-    Hashing keeps ids the same across retries and reruns without scanning
-    the table for its maximum; uniqueness is verified by the constraint checks.
-    """
-    return F.xxhash64(*cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-
-
 class Warehouse:
     """Read, write and merge the four tables under ``root``."""
 
@@ -101,16 +120,29 @@ class Warehouse:
         return f"{self.root}/_scratch/{label}"
 
     def remove_scratch(self, paths: list[str]) -> None:
-        """Delete scratch folders this process created (never anything else)."""
+        """Delete scratch and pending folders this process created (never anything else)."""
         fs, jvm = self._fs()
-        prefix = f"{self.root}/_scratch/"
         for path in paths:
-            if path.startswith(prefix):
+            if path.startswith((f"{self.root}/_scratch/", f"{self.root}/_pending/")):
                 fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
 
+    def path_exists(self, path: str) -> bool:
+        fs, jvm = self._fs()
+        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+
     def exists(self, name: str) -> bool:
+        return self.path_exists(self.path(name))
+
+    def touch(self, path: str) -> None:
+        """Create an empty file."""
+        fs, jvm = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(path)).close()
+
+    def list_folder(self, name: str) -> list[str]:
+        """Names in a folder under the root, in order; none if there is no such folder."""
         fs, jvm = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name))))
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
 
     # -------------------------------------------------------------- reads
     def read(self, name: str) -> DataFrame:

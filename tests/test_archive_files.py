@@ -1,6 +1,7 @@
 import datetime as dt
 import gzip
 import json
+import os
 
 from fixtures import (book_path, cells_frame, feed_frame, feed_path, listing_frame, six_station_entries,
                       workbook_cells)
@@ -87,6 +88,22 @@ def test_a_folder_of_files_loads_as_a_stream(spark, tmp_path):
     assert [r.path for r in wh.read("runs").orderBy("id").collect()] == [feed_path("2025-06-03"), feed_path("2025-06-01")]
 
 
+def test_a_long_archive_arrives_in_many_batches(spark, tmp_path):
+    days = ["2025-06-04", "2025-06-01", "2025-06-05", "2025-06-02", "2025-06-03"]
+    for hour, day in enumerate(days):
+        folder = tmp_path / "raw" / day
+        folder.mkdir(parents=True)
+        (folder / "fuel_es.json.gz").write_bytes(_document(f"BRAND {day}", f"1,{day[-1]}00"))
+        os.utime(folder / "fuel_es.json.gz", (1_750_000_000 + 3600 * hour,) * 2)
+    streamed, whole = _warehouse(spark), _warehouse(spark)
+    files = read_files(spark, str(tmp_path), stream=True, files_per_batch=2)
+    run_until_done(start_file_load(spark, files, streamed, new_job_dir(spark, "files-checkpoint")))
+    load_files(spark, whole, read_files(spark, str(tmp_path)))
+    assert _state(streamed) == _state(whole)
+    runs = streamed.read("runs").orderBy("id").collect()
+    assert [str(r.drop_date) for r in runs] == days and len({r.load_id for r in runs}) == 3
+
+
 def test_a_drop_announced_twice_loads_once(spark):
     day = "2025-06-01"
     feed, cells = feed_frame(spark, six_station_entries(day)), cells_frame(spark, [])
@@ -95,6 +112,7 @@ def test_a_drop_announced_twice_loads_once(spark):
     # The second announcement reaches the same stream, then both reach another one.
     for name, checkpoint in (("a", "one"), ("b", "one"), (None, "two")):
         if name:
-            listing_frame(spark, [feed_path(day)]).write.parquet(f"{folder}/{name}")
+            changed = dt.datetime(2025, 7, 1 if name == "a" else 2)
+            listing_frame(spark, [feed_path(day)], [changed]).write.parquet(f"{folder}/{name}")
         run_until_done(start_incremental_load(spark, arrivals, feed, cells, wh, f"{wh.root}-{checkpoint}"))
     assert [r.status for r in wh.read("runs").collect()] == ["ok"]

@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import random
 from decimal import Decimal
 
 import pytest
@@ -96,3 +97,26 @@ def test_province_counts_add_up_to_the_national_ones(spark, data_dir):
     national = {(r.category, r.price_date): r.n_products
                 for r in jobs.station_vs_bulletin_weekly(spark, tables).collect()}
     assert summed == national and summed
+
+
+def test_prices_carry_the_attributes_of_their_day(spark):
+    draw = random.Random(4)
+    day = lambda n: dt.date(2025, 6, 1) + dt.timedelta(n)
+    versions, prices = [], []
+    for station in "abcd":
+        starts = sorted(draw.sample(range(5, 40), draw.randrange(4)))
+        versions += [(station, day(start), day(following - 1) if following else None, f"{station}{start}", "P", "T")
+                     for start, following in zip(starts, [*starts[1:], None])]
+        prices += [(f"{station}:{fuel}", fuel, day(n), Decimal("1.5")) for fuel in ("g95", "diesel") for n in range(0, 45, 3)]
+    catalog = [(f"{station}:g95", (f"stored {station}", "P", "T")) for station in "abc"]
+    found = TR.price_facts_as_of(
+        spark.createDataFrame(prices, "external_id string, category string, collected_at date, price_eur decimal(10,3)"),
+        spark.createDataFrame(versions, "ideess string, valid_from date, valid_to date, brand string, province string, municipality string"),
+        spark.createDataFrame(catalog, "external_id string, attrs struct<brand: string, province: string, municipality: string>"))
+    stored = {key: attrs[0] for key, attrs in catalog}
+    expected = {}
+    for key, _, date, _ in prices:  # every price against every version
+        held = [v[3] for v in versions if v[0] == key[0] and v[1] <= date and (v[2] is None or date <= v[2])]
+        expected[key, date] = held[0] if held else stored.get(key)
+    rows = found.collect()
+    assert len(rows) == len(prices) and {(r.external_id, r.collected_at): r.brand for r in rows} == expected

@@ -2,6 +2,8 @@ import datetime as dt
 import io
 import zipfile
 
+from fuelwatch import jobs
+from fuelwatch.operators import bulletin as B
 from fuelwatch.sources.workbook import decode_workbook, workbook_scan
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -56,3 +58,16 @@ def test_1904_dates_and_spark_scan(spark, tmp_path):
     rows = workbook_scan(files).collect()
     assert len(rows) == 6
     assert {r.sheet for r in rows} == {"Prices with taxes"}
+
+
+def test_archived_workbooks_are_decoded_whole(spark, data_dir):
+    cells = jobs.workbook_scan(spark, f"{data_dir}/sf0.001")
+    assert {r.source_path.rpartition("/")[2] for r in cells.select("source_path").distinct().collect()} == {"eu_bulletin_history.xlsx"}
+    typed = {"s": "text_value", "n": "num_value", "d": "date_value"}
+    for kind, column in typed.items():
+        of_kind = cells.where(f"cell_type = '{kind}'")
+        assert of_kind.count() > 0 and of_kind.where(f"{column} is null").count() == 0
+    # Both price sheets of every workbook give prices that a load can use.
+    books = cells.select("source_path").distinct().count()
+    priced = B.price_cells(cells).select("source_path", "sheet").distinct()
+    assert priced.count() == 2 * books > 0
