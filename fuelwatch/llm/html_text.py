@@ -1,15 +1,17 @@
 """Main text of web pages by composite text density.
 
 Every element gets a density: characters for each tag, less where they stand in
-links. The element whose children have the greatest sum of densities lies in
-the main text; the least density on the path from it to the body is the
-threshold for what belongs to that text beside it.
+links. Tags that only format words don't count. The element whose children have the
+greatest sum of densities lies in the main text; the least density on the path
+from it to the body is the threshold for what belongs to that text beside it.
+Headlines are short, so they belong to it whatever their density.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,6 +26,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var wbr".split())
+FORMATS = INLINE - {"a"}
 #: Elements that never hold main text.
 HIDDEN = set("aside button canvas dialog footer head iframe input menu nav noscript object script select style "
              "svg template textarea title".split())
@@ -37,6 +40,8 @@ ASIDE_WORDS = set("ad ads advert advertisement advertising adverts banner breadc
 COMMENT_WORDS = {"comment", "comments", "disqus", "respond"}
 #: Names such as "has-sidebar" tell what is in or beside an element, not what it is.
 TELLS_OF_OTHERS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]+[a-z]+")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+UNSEEN_STYLE = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 #: So much text beside comments can be what they are about.
 TEXT_CHARS = 200
 #: Start tags that end an open element: the open ones, and where to stop looking.
@@ -61,6 +66,7 @@ class PageTree(HTMLParser):
         self.names: list[set[str]] = [set()]  # the words that name an element as an aside
         self.texts: list[tuple[int, str]] = []  # element and text; a null text ends a block
         self.open = [0]
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)  # where elements of each tag are open
         self.feed(html)
         self.close()
         self.hide_asides()
@@ -82,15 +88,17 @@ class PageTree(HTMLParser):
         if tag == "br":
             self.texts.append((parent, " "))
         elif tag not in VOID:
+            self.depths[tag].append(len(self.open))
             self.open.append(len(self.tags) - 1)
 
     def is_unseen(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         """A page header, or an element that isn't shown."""
         if tag in MAIN or tag in ("html", "body"):
             return False
-        if tag == "header" and not any(self.tags[i] in MAIN for i in self.open):
+        if tag == "header" and not any(self.depths[name] for name in MAIN):
             return True
-        return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+        return any(name == "hidden" or name == "aria-hidden" and value == "true"
+                   or name == "style" and UNSEEN_STYLE.search(value or "") for name, value in attrs)
 
     def aside_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
         """The words by which an element may be an aside."""
@@ -111,7 +119,7 @@ class PageTree(HTMLParser):
         size = len(self.tags)
         if not any(self.names):
             return
-        plain, in_link = [0] * size, [False] * size
+        plain, in_link, titles = [0] * size, [False] * size, [int(tag in HEADINGS) for tag in self.tags]
         for i in range(1, size):
             in_link[i] = in_link[self.parents[i]] or self.tags[i] == "a"
         for i, text in self.texts:
@@ -119,6 +127,7 @@ class PageTree(HTMLParser):
                 plain[i] += len(text.strip())
         for i in range(size - 1, 0, -1):  # children come after their parents
             plain[self.parents[i]] += plain[i]
+            titles[self.parents[i]] += titles[i]
         marked = [i for i in range(size) if self.tags[i] in MAIN and plain[i] and not self.names[i]]
         main = max(marked, key=lambda i: plain[i], default=0)
         around, i = set(), main
@@ -132,7 +141,9 @@ class PageTree(HTMLParser):
             if parent >= 0 and self.hidden[parent]:
                 self.hidden[i] = True
             elif self.names[i] and self.tags[i] not in MAIN and i not in around:
-                most = within[i] and 2 * plain[i] > plain[main]
+                # A few words without a headline aren't what a page with headlines is about.
+                beside_title = plain[i] < TEXT_CHARS and titles[main] and not titles[i]
+                most = within[i] and 2 * plain[i] > plain[main] and not beside_title
                 about_other = self.names[i] & COMMENT_WORDS and plain[main] - plain[i] >= TEXT_CHARS
                 self.hidden[i] = self.hidden[i] or not most or bool(about_other)
 
@@ -140,18 +151,18 @@ class PageTree(HTMLParser):
         self.end_open({tag}, set())
 
     def end_open(self, tags: set[str], within: set[str]) -> None:
-        """End the innermost open element of these tags, and all inside it."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            found = self.tags[self.open[depth]]
-            if found in tags:
-                for i in self.open[depth:]:
-                    if self.tags[i] not in INLINE:
-                        self.texts.append((self.parents[i], ""))
-                        break
-                del self.open[depth:]
-                return
-            if found in within:
-                return
+        """End the innermost open element of these tags, and all inside it, unless one of `within` lies between."""
+        innermost = lambda names: max((self.depths[name][-1] for name in names if self.depths[name]), default=0)
+        depth = innermost(tags)
+        if not depth or depth < innermost(within):
+            return
+        ended = self.open[depth:]
+        block = next((i for i in ended if self.tags[i] not in INLINE), None)
+        if block is not None:
+            self.texts.append((self.parents[block], ""))
+        for i in ended:
+            self.depths[self.tags[i]].pop()
+        del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
         self.texts.append((self.open[-1], data))
@@ -174,7 +185,7 @@ def densities(tree: PageTree) -> tuple[list[float], list[float]]:
             parent = tree.parents[i]
             chars[parent] += chars[i]
             link_chars[parent] += link_chars[i]
-            tags[parent] += tags[i] + 1
+            tags[parent] += tags[i] + (tree.tags[i] not in FORMATS)
             link_tags[parent] += link_tags[i] + (tree.tags[i] == "a")
     density, sums = [0.0] * size, [0.0] * size
     page_links = link_chars[0] / max(chars[0], 1)
@@ -185,7 +196,7 @@ def densities(tree: PageTree) -> tuple[list[float], list[float]]:
             scale = max(chars[i] / links * max(tags[i], 1) / max(link_tags[i], 1), 1.0)
             density[i] = chars[i] / max(tags[i], 1) * math.log(scale) / math.log(base) if base > 1 else (
                 chars[i] / max(tags[i], 1) * math.log(scale))
-        if i:
+        if i and tree.tags[i] not in FORMATS:
             sums[tree.parents[i]] += density[i]
     return density, sums
 
@@ -197,13 +208,14 @@ def main_elements(tree: PageTree) -> set[int]:
     path = [best]
     while tree.parents[path[-1]] >= 0:
         path.append(tree.parents[path[-1]])
-    marked = [i for i in path if tree.tags[i] in MAIN]
-    if marked:
-        return {marked[-1]}
     threshold = min(density[i] for i in path)
     on_path = set(path)
-    return {best} | {i for i in range(len(sums))
-                     if tree.parents[i] in on_path and i not in on_path and density[i] >= threshold}
+    titled = [False] * len(sums)
+    for i in range(len(sums) - 1, 0, -1):
+        titled[i] = titled[i] or tree.tags[i] in HEADINGS
+        titled[tree.parents[i]] = titled[tree.parents[i]] or titled[i]
+    return {best} | {i for i in range(len(sums)) if tree.parents[i] in on_path and i not in on_path
+                     and (density[i] >= threshold or titled[i] and density[i] > 0)}
 
 
 def extract_text(html: str | None) -> str:

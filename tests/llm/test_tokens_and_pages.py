@@ -1,8 +1,11 @@
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import regex
 import tiktoken
 
@@ -96,3 +99,24 @@ def test_main_text_inside_elements_named_like_asides():
     comments = f"<div id=comments><article class=comment>{'I say so too. ' * 90}</article></div>"
     assert html_text.extract_text(f"<div><p>{text}</p></div>{comments}") == text.strip()
     assert html_text.extract_text(f"<main><p>{text}</p>{comments}</main>") == text.strip()
+
+
+def test_density_finds_the_article_without_its_tag(data_dir):
+    pages = pq.read_table(f"{data_dir}/sf0.01/pages.parquet", columns=["html"])["html"].to_pylist()
+    for page in pages:
+        plain = re.sub(r"(</?)(?:article|main)\b", r"\1div", page or "", flags=re.I)
+        assert html_text.extract_text(plain) == html_text.extract_text(page)
+
+
+def test_headlines_in_their_own_element_stay_and_unseen_text_goes():
+    text = "This is a sentence of the article. " * 12
+    page = (f"<nav><a href=x>Menu</a></nav><div><div><h1>Headline</h1></div><div><p>{text}</p><p>{text}</p></div></div>"
+            "<div style='color: red; display:none'>Unseen</div><div><a href=y>Elsewhere</a></div>")
+    assert html_text.extract_text(page) == "\n".join(["Headline", text.strip(), text.strip()])
+
+
+def test_unclosed_elements_cost_no_search():
+    pages = ["<b>" * 30_000 + "</i>" * 30_000 + "end", "<table><tr><td>" + "<b>" * 30_000 + "<div>x" * 30_000]
+    began = time.process_time()
+    assert html_text.extract_text(pages[0]) == "end" and html_text.extract_text(pages[1]).count("x") == 30_000
+    assert time.process_time() - began < 20  # a search through all open elements takes minutes
