@@ -19,6 +19,8 @@ All passes read the same shuffled chunks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -31,9 +33,9 @@ from fuelwatch.llm.columns import fresh_name
 LENGTH = 50
 ANCHOR_BYTES = 16
 CHUNK_BYTES = 8 << 20
-BLOCK_BYTES = 1 << 20
-#: Suffixes sorted together.
-SORTED_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 18
+#: Suffixes sorted together. Small blocks stay in the processor's cache.
+SORTED_BYTES = 1 << 18
 #: Windows in a run at most. The first and the last one, which are hashed, then cover all of its bytes.
 RUN_WINDOWS = LENGTH + 1
 #: An anchor in more chunks than this has its windows collected one by one, in many tasks.
@@ -64,6 +66,16 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(shift, sizes)
 
 
+def window_hash(short: Callable[[np.ndarray], np.ndarray], at: np.ndarray) -> np.ndarray:
+    """Hash the windows at these places, given the hash of the `ANCHOR_BYTES` at any place."""
+    return mix(mix(short(at), short(at + 16)), mix(short(at + 32), short(at + LENGTH - ANCHOR_BYTES)))
+
+
+def content_hash(short: Callable[[np.ndarray], np.ndarray], starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Hash all bytes of runs: their first and last windows cover them."""
+    return mix(mix(window_hash(short, starts), window_hash(short, starts + windows - 1)), windows.astype("u8"))
+
+
 def block_runs(data: np.ndarray, ends: np.ndarray, singly: np.ndarray | None = None) -> np.ndarray:
     """Runs of windows with one anchor in a block of texts that end at `ends`.
 
@@ -79,30 +91,30 @@ def block_runs(data: np.ndarray, ends: np.ndarray, singly: np.ndarray | None = N
     while width < want:
         step = min(width, want - width)
         anchor, width = np.minimum(anchor[:-step], anchor[step:]), width + step
-    doc = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[: len(anchor)]
-    places = np.flatnonzero(np.arange(len(anchor)) + LENGTH <= ends[doc])
-    if not len(places):
+    # Windows that would cross the end of a text are left out, so no run goes on into the next one.
+    sizes = np.diff(ends, prepend=0)
+    over = np.minimum(sizes, LENGTH - 1)
+    outside = np.zeros(len(anchor) + 1, bool)
+    crossing = spread(ends - over, over)
+    outside[crossing[crossing < len(anchor)]] = outside[-1] = True
+    turns = np.append(True, anchor[1:] != anchor[:-1])
+    first = np.flatnonzero((turns | np.append(True, outside[:-2])) & ~outside[:-1])
+    if not len(first):
         return np.zeros(0, RUN)
-    of_place = anchor[places]
-    first = np.flatnonzero(np.concatenate([[True], (of_place[1:] != of_place[:-1]) | (np.diff(places) != 1)]))
-    sizes = np.diff(first, append=len(places))
+    last = np.flatnonzero((np.append(turns[1:], True) | outside[1:]) & ~outside[:-1])
+    sizes, of_run = last - first + 1, anchor[first]
     limit = np.full(len(first), RUN_WINDOWS)
     if singly is not None and len(singly):
-        limit[np.isin(of_place[first], singly)] = 1
+        limit[np.isin(of_run, singly)] = 1
     parts = -(-sizes // limit)
     within = spread(np.zeros(len(first), np.int64), parts) * np.repeat(limit, parts)
     runs = np.zeros(len(within), RUN)
-    runs["start"] = np.repeat(places[first], parts) + within
+    runs["start"] = np.repeat(first, parts) + within
     runs["windows"] = np.minimum(np.repeat(sizes, parts) - within, np.repeat(limit, parts))
-    runs["doc"] = doc[runs["start"]]
-
-    def window(at: np.ndarray) -> np.ndarray:
-        return mix(mix(short[at], short[at + 16]), mix(short[at + 32], short[at + LENGTH - ANCHOR_BYTES]))
-
-    last = runs["start"] + runs["windows"] - 1
-    whole = window(runs["start"])
-    runs["content"] = mix(mix(whole, window(last)), runs["windows"].astype("u8"))
-    runs["anchor"] = np.where(np.repeat(limit == 1, parts), whole, np.repeat(of_place[first], parts))
+    runs["doc"] = np.searchsorted(ends, runs["start"], "right")
+    runs["content"] = content_hash(short.__getitem__, runs["start"], runs["windows"])
+    runs["anchor"] = np.where(np.repeat(limit == 1, parts), window_hash(short.__getitem__, runs["start"]),
+                              np.repeat(of_run, parts))
     return runs
 
 
@@ -130,8 +142,8 @@ class Chunk:
         return np.concatenate(found)
 
     def anchors(self, runs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct anchors ordered by bucket and value, and their buckets."""
-        anchors = np.unique(runs["anchor"])
+        """Distinct anchors ordered by bucket and first place, and their buckets."""
+        anchors = pd.unique(runs["anchor"])
         bucket = (anchors % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         return anchors[order], bucket[order]
@@ -143,13 +155,20 @@ def groups_of(keys: np.ndarray) -> list[tuple[int, slice]]:
     return [(int(keys[a]), slice(a, b)) for a, b in zip(bounds, bounds[1:])]
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct value, and which of these each value is."""
+    number, found = pd.factorize(values)
+    first = np.empty(len(found), np.int64)
+    first[number[::-1]] = np.arange(len(number))[::-1]
+    return first, number
+
+
 def least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each row, the least value in its group."""
-    order = np.argsort(groups, kind="stable")
-    new = np.concatenate([[True], groups[order][1:] != groups[order][:-1]])
-    least = np.empty_like(values)
-    least[order] = np.minimum.reduceat(values[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-    return least
+    number, distinct = pd.factorize(groups)
+    least = np.full(len(distinct), np.iinfo(values.dtype).max, values.dtype)
+    np.minimum.at(least, number, values)
+    return least[number]
 
 
 def refine(buckets: np.ndarray, offset: int) -> np.ndarray:
@@ -166,7 +185,7 @@ def refine(buckets: np.ndarray, offset: int) -> np.ndarray:
 
 def suffix_buckets(data: np.ndarray) -> np.ndarray:
     """Buckets of all suffixes that agree in their first `LENGTH` bytes."""
-    buckets = np.unique(eight_bytes(data), return_inverse=True)[1].astype(np.int64)
+    buckets = pd.factorize(eight_bytes(data))[0].astype(np.int64)
     for depth, longer in ((8, 16), (16, 32), (32, LENGTH)):
         buckets = refine(buckets, longer - depth)
     return buckets
@@ -203,7 +222,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     chunk = fresh_name(docs, "chunk")
     columns = [c for c in docs.columns if c not in added]
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    chunks = buckets = total // chunk_bytes + 1
+    chunks = total // chunk_bytes + 1
+    buckets = 2 * chunks  # a bucket collects more text than a chunk holds
     rows = docs.select(*(docs[c] for c in columns),
                        F.pmod(F.xxhash64(docs[doc_id], docs[text]), F.lit(chunks)).cast("int").alias(chunk))
 
@@ -240,7 +260,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             return MESSAGE_SCHEMA.empty_table()
         least = least_by(runs["anchor"], runs["doc"])
         here = -least_by(runs["anchor"], -runs["doc"]) > least  # in several documents of this chunk
-        elsewhere = np.isin(runs["anchor"], anchors[states > 0])
+        elsewhere = states[pd.Index(anchors).get_indexer(runs["anchor"])] > 0
         if len(crowded):
             elsewhere |= runs["windows"] == 1
         return messages(key[0].as_py(), texts.data, runs[here | elsewhere], buckets)
@@ -255,10 +275,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def cut(key: tuple, group: pa.Table, replies: pa.Table) -> pa.Table:
         texts = Chunk(group, doc_id, text)
         starts, sizes = removed_ranges(replies)
-        edge = np.zeros(len(texts.data) + 1, np.int64)
+        edge = np.zeros(len(texts.data) + 1, np.int32)
         np.add.at(edge, starts, 1)
         np.add.at(edge, starts + sizes, -1)
-        removed = np.cumsum(edge[:-1]) > 0
+        removed = np.cumsum(edge[:-1], dtype=np.int32) > 0
         results = []
         for begin, end in zip([0, *texts.ends.tolist()], texts.ends.tolist()):
             gone = removed[begin:end]
@@ -303,7 +323,7 @@ def messages(chunk: int, data: np.ndarray, runs: np.ndarray, buckets: int) -> pa
     """
     if not len(runs):
         return MESSAGE_SCHEMA.empty_table()
-    _, first, number = np.unique(runs["content"], return_index=True, return_inverse=True)
+    first, number = distinct(runs["content"])
     least = least_by(number, runs["doc"])
     sent = runs[first]
     bucket = (sent["anchor"] % np.uint64(buckets)).astype(np.int64)
@@ -329,14 +349,25 @@ def answers(sent: pa.Table) -> pa.Table:
     chunk = np.repeat(sent["chunk"].to_numpy(), [len(n) // 4 for n in sent["numbers"].to_pylist()])
     sizes = windows + LENGTH - 1
     begins = np.cumsum(sizes) - sizes
-    parts = np.uint64(len(texts) // SORTED_BYTES + 1)
-    part = mix(routes, routes) % parts
-    found = []
+    # Equal runs of several chunks are sorted once, for the least document. The others lose all of theirs.
+    eight = eight_bytes(texts)
+    content = content_hash(lambda at: mix(eight[at], eight[at + 8]), begins, windows)
+    single, of = distinct(content)
+    least = least_by(of, docs)
+    later = np.flatnonzero(docs > least)
+    found = [(chunk[later], numbers[later], np.zeros(len(later), np.int64), windows[later])]
+    holders = np.flatnonzero(docs == least)
+    holders = holders[np.argsort(of[holders], kind="stable")]
+    parts = np.uint64(sizes[single].sum() // SORTED_BYTES + 1)
+    part = mix(routes, routes)[single] % parts
     for p in range(int(parts)):
         at = np.flatnonzero(part == p)
         if len(at):
-            run, first, count = held_earlier(texts[spread(begins[at], sizes[at])], windows[at], docs[at])
-            found.append((chunk[at[run]], numbers[at[run]], first, count))
+            here = single[at]
+            run, first, count = held_earlier(texts[spread(begins[here], sizes[here])], windows[here], least[here])
+            low, high = (np.searchsorted(of[holders], at[run], side) for side in ("left", "right"))
+            holder = holders[spread(low, high - low)]
+            found.append((chunk[holder], numbers[holder], np.repeat(first, high - low), np.repeat(count, high - low)))
     chunks, numbers, first, count = map(np.concatenate, zip(*found))
     order = np.argsort(chunks, kind="stable")
     table = [(c, numbers[order[at]].astype("u4").tobytes(), count[order[at]].astype("u1").tobytes(),
