@@ -28,6 +28,7 @@ from fuelwatch.operators import quality as Q
 from fuelwatch.plans import weekly_changes
 from fuelwatch.plans.archive_load import load_files, publish_marts
 from fuelwatch.plans.loads import DEFAULT_BASE_URLS, ArchiveInputs, apply_load, journal_view, numbered_runs
+from fuelwatch.plans.recovery import recover_loads
 from fuelwatch.plans.stored_marts import refresh_marts
 from fuelwatch.operators.mart_views import create_mart_views
 from fuelwatch.schemas import INPUT_TABLES
@@ -294,19 +295,11 @@ def approx_coverage_stats(spark: SparkSession, root: str) -> DataFrame:
     return ST.approx_coverage_stats(spark, t.feed_sources, t.product_catalog, t.price_history)
 
 
-def status_summary(spark: SparkSession, sources: DataFrame, products: DataFrame,
-                   snapshots: DataFrame, runs: DataFrame, now) -> DataFrame:
-    marts = Marts(sources, products, snapshots)
-    latest = R.latest_pump_prices(M.national_daily_avg(R.latest_day_facts(marts.station_facts)))
-    health = ST.load_health(ST.latest_run_per_source(ST.recent_runs(runs, sources)), now)
-    return ST.status_page_summary(spark, sources, products, snapshots, latest, health)
-
-
 def status_page_summary(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW
                         ) -> DataFrame:
     t = Tables(spark, root)
-    return status_summary(spark, t.feed_sources, t.product_catalog, t.price_history,
-                          t.load_runs, now)
+    return ST.status_page_summary(spark, t.feed_sources, t.product_catalog, t.price_history,
+                                  latest_pump_prices(spark, root), load_health(spark, root, now))
 
 
 # ---------------------------------------------------------------- loads and merges
@@ -473,8 +466,9 @@ def resolve_product_ids(spark: SparkSession, root: str,
                         drop_date: dt.date = DEFAULT_STATION_DROP) -> DataFrame:
     """Stored product id of each incoming priced station row of one drop (null if unknown)."""
     t = Tables(spark, root)
-    incoming = (S.station_fuel_unpivot(t.station_feed)
-                .where(F.col("drop_date") == F.lit(drop_date)))
+    # The scan skips row groups of other days.
+    feed = t.station_feed.where(F.col("source_path").startswith(f"raw/{drop_date}/"))
+    incoming = S.station_fuel_unpivot(feed)
     station_ids = t.feed_sources.where(F.col("name") == K.STATION_SOURCE).select(
         F.col("id").alias("source_id"))
     products = t.product_catalog.join(station_ids, "source_id", "left_semi")
@@ -514,14 +508,29 @@ def warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Load new drops onto the warehouse, refresh the marts, summarise for the status page."""
-    wh = new_warehouse(spark, root, with_stored=True)
-    apply_load(spark, wh, archive_inputs(spark, root))
+def daily_refresh(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Load new drops, bring the stored marts up to date, and summarise for the status page.
+
+    With the location of a lasting warehouse, only drops that it hasn't loaded, or
+    that changed since, are read, and only the days that they change are written.
+    Without one, the whole archive is applied onto the stored tables.
+    """
+    inputs = archive_inputs(spark, root)
+    if location:
+        wh = Warehouse(spark, location)
+        recover_loads(spark, wh, inputs)
+        due = ST.rewritten_drop_audit(archive.raw_drop_scan(inputs.listing), wh.read("runs"), wh.read("sources"))
+        if not due.isEmpty():
+            apply_load(spark, wh, inputs, drops=due)
+    else:
+        wh = new_warehouse(spark, root, with_stored=True)
+        apply_load(spark, wh, inputs)
+    refresh_marts(spark, wh)
+    publish_marts(spark, wh, lasting=bool(location))
     sources, products, snapshots, runs = wh.stored_view()
-    create_mart_views(spark, *map(wh.path, ("sources", "products", "price_snapshots"))).collect()
-    now = dt.datetime.now(dt.timezone.utc)
-    return status_summary(spark, sources, products, snapshots, runs, now).select(
+    national = wh.read("mart_price_history").where(F.col("series") == "es_stations")
+    health = ST.load_health(ST.latest_run_per_source(ST.recent_runs(runs, sources)), dt.datetime.now(dt.timezone.utc))
+    return ST.status_page_summary(spark, sources, products, snapshots, R.latest_pump_prices(national), health).select(
         "stations", "points", "days", "latest_date", "healthy", "status")
 
 

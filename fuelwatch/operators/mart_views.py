@@ -20,7 +20,7 @@ WITH facts AS (
            p.attrs.province AS province, p.attrs.country AS country
     FROM parquet.`{snapshots}` s
     JOIN parquet.`{products}` p ON p.id = s.product_id
-    JOIN parquet.`{sources}` o ON o.id = p.source_id
+    JOIN parquet.`{sources}` o ON o.id = p.source_id{and_partition}
     WHERE o.name = '{source}'
 )"""
 MEAN = "CAST(round(sum(price_eur) / count(price_eur), 3) AS DECIMAL(10, 3))"
@@ -46,13 +46,15 @@ FROM facts WHERE country IN ({", ".join(f"'{c}'" for c in COMPARISON_COUNTRIES)}
 
 
 def create_mart_views(spark: SparkSession, sources: str, products: str, snapshots: str,
-                      lasting: bool = False) -> DataFrame:
+                      lasting: bool = False, by_source: bool = False) -> DataFrame:
     """Create or replace the mart views over the tables at these paths.
 
     They end with the session, or are kept in the current database if ``lasting``.
+    With ``by_source``, the snapshots are partitioned by ``source_id``, and a view reads one source's.
     Returns one row per view: view_name and n_rows.
     """
-    facts = {name: FACTS.format(sources=sources, products=products, snapshots=snapshots, source=name)
+    facts = {name: FACTS.format(sources=sources, products=products, snapshots=snapshots, source=name,
+                                  and_partition=" AND o.id = s.source_id" if by_source else "")
              for name in (K.STATION_SOURCE, K.BULLETIN_SOURCE)}
     stations, bulletin = facts.values()
     views = {

@@ -23,11 +23,14 @@ def price_facts(snapshots: DataFrame, products: DataFrame, sources: DataFrame,
                 source_name: str) -> DataFrame:
     """Snapshots of one source with product key, category and current attributes.
 
+    Snapshots that carry a source_id are read from that source's partitions only.
     Columns: product_id, external_id, category, collected_at, price_eur,
     price_pre_tax_eur, brand, province, country.
     """
     source_ids = sources.where(F.col("name") == source_name).select(
         F.col("id").alias("source_id"))
+    if "source_id" in snapshots.columns:
+        snapshots = snapshots.join(source_ids, "source_id", "left_semi")
     owned = (products.join(source_ids, "source_id", "left_semi")
              .select(F.col("id").alias("product_id"), "external_id", "category",
                      F.col("attrs.brand").alias("brand"),

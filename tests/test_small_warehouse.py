@@ -10,9 +10,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from fixtures import cells_frame, entry, feed_frame, feed_path, listing_frame, six_station_entries
 from fuelwatch import jobs
 from fuelwatch.operators import quality as Q
 from fuelwatch.schemas import INPUT_TABLES
+from fuelwatch.sources.warehouse import Warehouse
 
 SEEN = dt.datetime(2025, 1, 1)
 OLD, LAST, THIS = dt.date(2021, 4, 5), dt.date(2025, 4, 7), dt.date(2025, 4, 14)
@@ -159,3 +161,33 @@ def test_drift_tells_equal_changed_and_missing_prices(spark):
     archive = [("s", "a", MONDAY, price("1"), None), ("s", "b", MONDAY, price("1"), None), ("s", "d", MONDAY, price("1"), None)]
     found = Q.warehouse_drift(spark.createDataFrame(stored, columns), spark.createDataFrame(archive, columns))
     assert rows(found) == [("s", OLD, 0, 0, 1, 0), ("s", MONDAY, 1, 2, 1, 1)]
+
+
+def test_incoming_prices_find_their_product_by_exact_key(spark, root, tmp_path):
+    feed = [entry("2025-06-02", 0, "1", "A", "P", "Town", "1,5", "1,6", "", "", ""), entry("2025-06-03", 0, "2", "B", "P", "Town", "1,5", "", "", "", "")]
+    feed_frame(spark, feed).write.parquet(f"{tmp_path}/station_feed.parquet")
+    for name in ("feed_sources", "product_catalog"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    found = jobs.resolve_product_ids(spark, str(tmp_path))
+    assert rows(found.select("external_id", "price_eur", "product_id")) == [("1:g95", "1.500", 1), ("1:g98", "1.600", None)]
+
+
+def test_daily_refresh_of_a_lasting_warehouse_reads_only_new_drops(spark, tmp_path):
+    def archive(*days):
+        root = f"{tmp_path}/{len(days)}"
+        entries = [e for day in days for e in six_station_entries(day)]
+        feed_frame(spark, entries).write.parquet(f"{root}/station_feed.parquet")
+        listing_frame(spark, [feed_path(day) for day in days]).write.parquet(f"{root}/raw_files.parquet")
+        cells_frame(spark, []).write.parquet(f"{root}/bulletin_cells.parquet")
+        return root
+
+    warehouse = f"{tmp_path}/warehouse"
+    summary = lambda root: tuple(jobs.daily_refresh(spark, root, warehouse).first())
+    today = dt.date(2026, 7, 20)
+    assert summary(archive("2026-07-19")) == (6, 13, 1, dt.date(2026, 7, 19), True, "OPERATIONAL")
+    both = archive("2026-07-19", "2026-07-20")
+    for _ in range(2):  # nothing is new the second time
+        assert summary(both) == (6, 26, 2, today, True, "OPERATIONAL")
+    assert [str(r.drop_date) for r in Warehouse(spark, warehouse).read("runs").orderBy("id").collect()] == ["2026-07-19", "2026-07-20"]
+    plan = spark.table("mart_spain_vs_eu")._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
