@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fuelwatch.functions import keys as K
 from fuelwatch.operators import bulletin as B
+from fuelwatch.operators import markets as MK
 from fuelwatch.operators import marts as M
 from fuelwatch.operators import reports as R
 from fuelwatch.operators import stations as S
@@ -267,6 +268,30 @@ def nearby_price_position(spark: SparkSession, root: str, radius_km: float = 5.0
     return TR.nearby_price_position(latest.join(places, "product_id"), radius_km)
 
 
+def newest_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Every station with the brand and position of its newest attributes."""
+    return station_attr_history(spark, root).where("valid_to is null").select("ideess", "brand", "lat", "lon")
+
+
+def local_markets(spark: SparkSession, root: str, radius_km: float = 5.0) -> DataFrame:
+    """Local markets among the stations of the newest usable drop."""
+    feed = Tables(spark, root).station_feed.where(S.attrs_are_usable())
+    day = K.drop_date(F.col("source_path"))
+    newest = feed.where(day == feed.select(F.max(day)).scalar()).where(F.col("ideess").isNotNull())
+    stations = S.latest_entry_per_station(newest).select("ideess", S.station_attrs_struct().alias("a")).select(
+        "ideess", "a.brand", "a.lat", "a.lon")
+    return MK.local_markets(stations, radius_km)
+
+
+def rival_price_response(spark: SparkSession, root: str) -> DataFrame:
+    """How often rivals within 5 km follow a brand's price cuts within three days."""
+    return MK.rival_price_response(station_fuel_unpivot(spark, root), newest_stations(spark, root))
+
+
+def station_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return MK.station_price_forecast(station_fuel_unpivot(spark, root))
+
+
 # ---------------------------------------------------------------- status page
 
 def recent_runs(spark: SparkSession, root: str) -> DataFrame:
