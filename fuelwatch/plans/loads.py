@@ -195,7 +195,8 @@ def incoming_rows(priced: DataFrame, merged: DataFrame) -> tuple[DataFrame, Data
     Snapshots: source, external_id, collected_at, price_eur, price_pre_tax_eur, drop_date.
     Station snapshots are unique per (station, fuel, day) already and are not
     shuffled; products and restated bulletin weeks keep their newest drop
-    through ``max_by``, which aggregates partially before its shuffle.
+    through ``max_by``, which aggregates partially before its shuffle. A price
+    whose date cell is empty belongs to no day and isn't stored.
     """
     priced = S.explode_fuels(priced)
     st_snaps = priced.select(
@@ -218,7 +219,7 @@ def incoming_rows(priced: DataFrame, merged: DataFrame) -> tuple[DataFrame, Data
                            "p.category",
                            K.bulletin_title(F.col("p.country"), F.col("p.category")).alias("title"),
                            country_attrs.alias("attrs"), "p.drop_date"))
-    bl_snaps = (merged.where(F.col("with_tax").isNotNull())
+    bl_snaps = (merged.where(F.col("with_tax").isNotNull() & F.col("week").isNotNull())
                 .groupBy("external_id", F.col("week").alias("collected_at"))
                 .agg(F.max_by(F.struct(F.col("with_tax").alias("price_eur"),
                                        F.col("wo_tax").alias("price_pre_tax_eur"),

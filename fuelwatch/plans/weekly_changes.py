@@ -24,7 +24,7 @@ def week_differences(merged: DataFrame, stored: DataFrame) -> DataFrame:
     ``stored``: external_id, week, both prices and the drop that wrote them; a
     workbook older than that drop changes nothing. Columns: drop_date, week, n_added, n_changed.
     """
-    restated = merged.where(F.col("with_tax").isNotNull()).select(
+    restated = merged.where(F.col("with_tax").isNotNull() & F.col("week").isNotNull()).select(
         "drop_date", "week", F.concat("country", F.lit(":"), "category").alias("external_id"),
         F.struct(F.col("with_tax").alias("price_eur"), F.col("wo_tax").alias("price_pre_tax_eur")).alias("price"))
     held = stored.select("external_id", "week", F.struct(*PRICES).alias("held"), F.col("drop_date").alias("held_drop"))
