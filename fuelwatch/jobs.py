@@ -538,7 +538,7 @@ def daily_refresh(spark: SparkSession, root: str, location: str | None = None) -
 
     With the location of a lasting warehouse, only drops that it hasn't loaded, or
     that changed since, are read, and only the days that they change are written.
-    Without one, the whole archive is applied onto the stored tables.
+    Without one, the whole archive is applied onto the stored tables, and the marts are views only.
     """
     inputs = archive_inputs(spark, root)
     if location:
@@ -550,10 +550,14 @@ def daily_refresh(spark: SparkSession, root: str, location: str | None = None) -
     else:
         wh = new_warehouse(spark, root, with_stored=True)
         apply_load(spark, wh, inputs)
-    refresh_marts(spark, wh)
     publish_marts(spark, wh, lasting=bool(location))
     sources, products, snapshots, runs = wh.stored_view()
-    national = wh.read("mart_price_history").where(F.col("series") == "es_stations")
+    if location:
+        refresh_marts(spark, wh)
+        national = wh.read("mart_price_history").where(F.col("series") == "es_stations")
+    else:
+        facts = Marts(sources, products, wh.read("price_snapshots")).station_facts
+        national = M.national_daily_avg(R.latest_day_facts(facts))
     health = ST.load_health(ST.latest_run_per_source(ST.recent_runs(runs, sources)), dt.datetime.now(dt.timezone.utc))
     return ST.status_page_summary(spark, sources, products, snapshots, R.latest_pump_prices(national), health).select(
         "stations", "points", "days", "latest_date", "healthy", "status")
