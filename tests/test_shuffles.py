@@ -30,3 +30,8 @@ def test_only_repeated_entries_are_compared(feed):
 def test_feed_scan_passes_single_entries_on(spark, feed):
     scan = archive.station_feed_scan(feed, listing_frame(spark, [feed_path(DAY)]))
     assert "LeftAnti" in plan_of(scan) and scan.count() == 6
+
+
+def test_attributes_pass_single_entries_on(feed):
+    attrs = S.station_attrs(feed)
+    assert "LeftAnti" in plan_of(attrs) and attrs.count() == 6
