@@ -35,3 +35,8 @@ def test_feed_scan_passes_single_entries_on(spark, feed):
 def test_attributes_pass_single_entries_on(feed):
     attrs = S.station_attrs(feed)
     assert "LeftAnti" in plan_of(attrs) and attrs.count() == 6
+
+
+def test_quarantine_shuffles_unusable_entries_only(feed):
+    found = S.feed_quarantine(feed)
+    assert "Filter" in plan_of(found).split("Exchange", 1)[1] and found.isEmpty()
