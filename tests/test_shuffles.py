@@ -5,7 +5,10 @@ import pytest
 
 from fixtures import feed_frame, listing_frame, feed_path, six_station_entries
 from fuelwatch.operators import stations as S
+from fuelwatch.plans.staging import StagedLoad
 from fuelwatch.sources import archive
+from fuelwatch.sources.warehouse import Warehouse
+from pyspark.sql import functions as F
 
 DAY = "2026-07-19"
 
@@ -40,3 +43,23 @@ def test_attributes_pass_single_entries_on(feed):
 def test_quarantine_shuffles_unusable_entries_only(feed):
     found = S.feed_quarantine(feed)
     assert "Filter" in plan_of(found).split("Exchange", 1)[1] and found.isEmpty()
+
+
+def test_newest_labels_need_no_sort_of_all_prices(spark):
+    entries = six_station_entries(DAY) + [{**e, "rotulo": "NEW"} for e in six_station_entries("2026-07-20")]
+    found = S.newest_labels(S.station_prices_wide(feed_frame(spark, entries)))
+    assert "SortAggregate" not in plan_of(found)
+    newest = found.groupBy("external_id").agg(F.max_by("attrs.brand", "drop_date").alias("brand")).collect()
+    assert len(newest) == 13 and {r.brand for r in newest} == {"NEW"}
+
+
+def test_new_rows_get_ids_without_a_shuffle(spark, tmp_path):
+    staged = StagedLoad(spark, Warehouse(spark, str(tmp_path)), "load")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = staged.stage("products", None, spark.range(0, 40, 1, 4).withColumn("n", F.col("id")), F.lit(5))
+        assert "SortMergeJoin" not in plan_of(rows)
+        assert sorted(r.id for r in rows.collect()) == list(range(6, 46))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
