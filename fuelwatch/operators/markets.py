@@ -12,21 +12,24 @@ from fuelwatch.operators.trends import cell_of, distance_km, station_price_chang
 MEMORY_DAYS = 30
 
 
-def near_pairs(points: DataFrame, radius_km: float) -> DataFrame:
+def near_pairs(points: DataFrame, radius_km: float, match: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of different points at most the radius apart, in both directions.
 
-    ``points``: id, lat, lon; those without a valid position have no pairs. Only
-    points in touching cubes are compared. Columns: id, other_id.
+    ``points``: id, lat, lon, and others; those without a valid position have no pairs. Only
+    points in touching cubes are compared, and only if they agree in the columns ``match``.
+    Columns: id, other_id, the columns of ``match``, and the others of both points, such as brand and other_brand.
     """
+    others = [c for c in points.columns if c not in ("id", "lat", "lon", *match)]
     placed = points.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)).select(
-        "id", "lat", "lon", *cell_of(radius_km))
+        "id", "lat", "lon", *match, *others, *cell_of(radius_km))
     steps = F.array(*[F.lit(step) for step in (-1, 0, 1)])
     around = placed
     for axis in ("x", "y", "z"):
         around = around.withColumn("step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
-    others = placed.select(F.col("id").alias("other_id"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), "x", "y", "z")
-    return (around.join(others, ["x", "y", "z"])
-            .where((F.col("id") != F.col("other_id")) & (distance_km() <= radius_km)).select("id", "other_id"))
+    facing = placed.select(*(F.col(c).alias(f"other_{c}") for c in ("id", "lat", "lon", *others)), *match, "x", "y", "z")
+    return (around.join(facing, [*match, "x", "y", "z"])
+            .where((F.col("id") != F.col("other_id")) & (distance_km() <= radius_km))
+            .select("id", "other_id", *match, *others, *(f"other_{c}" for c in others)))
 
 
 def local_markets(stations: DataFrame, radius_km: float = 5.0) -> DataFrame:
@@ -41,7 +44,7 @@ def local_markets(stations: DataFrame, radius_km: float = 5.0) -> DataFrame:
     own = F.when(place.isNull() | ~F.col("lat").between(-90, 90) | ~F.col("lon").between(-180, 180), F.col("ideess"))
     stations = stations.select("ideess", "brand", "lat", "lon", own.alias("alone"))
     places = stations.groupBy("lat", "lon", "alone").agg(F.min("ideess").alias("id"))
-    roots = connected_components(near_pairs(places, radius_km))
+    roots = connected_components(near_pairs(places.drop("alone"), radius_km))
     markets = places.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("market_id", F.coalesce("root", "id"))
     same = reduce_and(F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("lat", "lon", "alone"))
     members = stations.alias("s").join(markets.alias("m"), same).select("s.ideess", "s.brand", "m.market_id")
@@ -68,25 +71,52 @@ def rival_price_response(prices: DataFrame, stations: DataFrame, radius_km: floa
     Columns: category, brand, rival_brand, n_pairs, n_followed, follow_share.
     """
     cuts = station_price_changes(prices).where("change < 0").select("ideess", "category", "price_date")
-    cut_days = cuts.withColumn("cut_day", F.col("price_date"))
-    later = Window.partitionBy("ideess", "category").orderBy("price_date").rowsBetween(1, Window.unboundedFollowing)
-    # Every priced day knows the station's next cut, so each pair is looked at once.
-    priced = (prices.select("ideess", "category", F.col("drop_date").alias("price_date"))
-              .join(cut_days, ["ideess", "category", "price_date"], "left")
-              .withColumn("next_cut", F.min("cut_day").over(later))
-              .select(F.col("ideess").alias("rival"), "category", "price_date", "next_cut"))
-    brands = stations.select("ideess", "brand")
-    pairs = (near_pairs(stations.select(F.col("ideess").alias("id"), "lat", "lon"), radius_km)
-             .select(F.col("id").alias("ideess"), F.col("other_id").alias("rival"))
-             .join(brands, "ideess").join(brands.select(F.col("ideess").alias("rival"), F.col("brand").alias("rival_brand")), "rival")
-             .where(~F.col("brand").eqNullSafe(F.col("rival_brand"))))
-    followed = F.coalesce(F.datediff("next_cut", "price_date") <= days, F.lit(False))
-    return (cuts.join(pairs, "ideess").join(priced, ["rival", "category", "price_date"])
-            .groupBy("category", "brand", "rival_brand")
-            .agg(F.count(F.lit(1)).alias("n_pairs"), F.count_if(followed).alias("n_followed"))
+    calendars = price_calendars(prices, cuts, days)
+    # Two stations are compared once a fuel, however many cuts they made.
+    pairs = near_pairs(calendars.join(stations, "ideess").withColumnRenamed("ideess", "id"), radius_km, match=("category",))
+    return (pairs.where(~F.col("brand").eqNullSafe(F.col("other_brand")))
+            .groupBy("category", "brand", F.col("other_brand").alias("rival_brand"))
+            .agg(F.sum(common_days("cut", "other_priced")).alias("n_pairs"), F.sum(common_days("cut", "other_answered")).alias("n_followed"))
+            .where("n_pairs > 0")
             .withColumn("follow_share", F.col("n_followed") / F.col("n_pairs")))
 
 
+def price_calendars(prices: DataFrame, cuts: DataFrame, days: int) -> DataFrame:
+    """Each station's days with a price, with a cut, and with a price that a cut follows within ``days``.
+
+    A calendar has a bit for each day since the first priced one, in 64-bit numbers.
+    Columns: ideess, category, priced, cut, answered.
+    """
+    number = F.unix_date("day")
+    span = prices.select(F.unix_date(F.min("drop_date")).alias("first"), F.unix_date(F.max("drop_date")).alias("last"))
+    first, last = span.select("first").scalar(), span.select("last").scalar()
+    kinds = ("priced", "cut", "before_cut")
+    marked = prices.select("ideess", "category", F.col("drop_date").alias("day"), F.lit("priced").alias("kind"))
+    marked = marked.unionByName(cuts.select("ideess", "category", F.inline(F.concat(
+        F.array(F.struct(F.col("price_date").alias("day"), F.lit("cut").alias("kind"))),
+        *(F.array(F.struct(F.date_sub("price_date", ago).alias("day"), F.lit("before_cut").alias("kind"))) for ago in range(1, days + 1))))))
+    place = number - first
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, F.lit(64)).cast("int"))
+    parts = (marked.where(number >= first)
+             .select("ideess", "category", "kind", F.floor(place / 64).cast("int").alias("part"), bit.alias("bit"))
+             .groupBy("ideess", "category", "part")
+             .agg(*(F.coalesce(F.bit_or(F.when(F.col("kind") == kind, F.col("bit"))), F.lit(0)).alias(kind) for kind in kinds)))
+    bits = parts.groupBy("ideess", "category").agg(F.map_from_entries(F.collect_list(F.struct(
+        "part", F.struct("priced", "cut", F.col("priced").bitwiseAND(F.col("before_cut")).alias("answered"))))).alias("parts"))
+    bits = bits.withColumn("every", F.sequence(F.lit(0), F.floor((last - first) / 64).cast("int")))
+
+    def calendar(kind: str) -> Column:
+        return F.transform("every", lambda part: F.coalesce(F.try_element_at("parts", part)[kind], F.lit(0))).alias(kind)
+
+    return bits.select("ideess", "category", *map(calendar, ("priced", "cut", "answered")))
+
+
+def common_days(a: str, b: str) -> Column:
+    """How many days two calendars share."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(y)).cast("bigint")),
+                       F.lit(0).cast("bigint"), lambda total, n: total + n)
+
+
 def station_price_forecast(prices: DataFrame, days: int = 28, memory: int = MEMORY_DAYS) -> DataFrame:
     """Forecast of every station price of the last ``days`` drop dates from earlier dates alone.
 

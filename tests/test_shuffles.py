@@ -1,9 +1,11 @@
 """Whole rows are only shuffled where they must be, on small made-up feeds."""
 
+import datetime as dt
 
 import pytest
 
 from fixtures import feed_frame, listing_frame, feed_path, six_station_entries
+from fuelwatch.operators import markets as MK
 from fuelwatch.operators import stations as S
 from fuelwatch.plans.staging import StagedLoad
 from fuelwatch.sources import archive
@@ -63,3 +65,12 @@ def test_new_rows_get_ids_without_a_shuffle(spark, tmp_path):
         assert sorted(r.id for r in rows.collect()) == list(range(6, 46))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_calendars_span_several_numbers(spark):
+    first = dt.date(2025, 1, 1)
+    day = lambda n: first + dt.timedelta(n)
+    prices = spark.createDataFrame([("1", "g95", day(n)) for n in (0, 63, 64, 130)], "ideess string, category string, drop_date date")
+    cuts = spark.createDataFrame([("1", "g95", day(64))], "ideess string, category string, price_date date")
+    [row] = MK.price_calendars(prices, cuts, 3).collect()
+    assert (row.priced, row.cut, row.answered) == ([1 - 2**63, 1, 4], [0, 1, 0], [-2**63, 0, 0])
