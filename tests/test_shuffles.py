@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from fixtures import feed_frame, listing_frame, feed_path, six_station_entries
+from fuelwatch import jobs
 from fuelwatch.operators import markets as MK
 from fuelwatch.operators import stations as S
 from fuelwatch.plans.staging import StagedLoad
@@ -74,3 +75,7 @@ def test_calendars_span_several_numbers(spark):
     cuts = spark.createDataFrame([("1", "g95", day(64))], "ideess string, category string, price_date date")
     [row] = MK.price_calendars(prices, cuts, 3).collect()
     assert (row.priced, row.cut, row.answered) == ([1 - 2**63, 1, 4], [0, 1, 0], [-2**63, 0, 0])
+
+
+def test_forecast_reads_prices_that_were_parsed_once(spark, data_dir):
+    assert "station_feed" not in plan_of(jobs.station_price_forecast(spark, f"{data_dir}/sf0.001"))
