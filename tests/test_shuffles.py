@@ -4,10 +4,11 @@ import datetime as dt
 
 import pytest
 
-from fixtures import feed_frame, listing_frame, feed_path, six_station_entries
+from fixtures import entry, feed_frame, listing_frame, feed_path, six_station_entries
 from fuelwatch import jobs
 from fuelwatch.operators import markets as MK
 from fuelwatch.operators import stations as S
+from fuelwatch.operators import trends as TR
 from fuelwatch.plans.staging import StagedLoad
 from fuelwatch.sources import archive
 from fuelwatch.sources.warehouse import Warehouse
@@ -68,6 +69,13 @@ def test_new_rows_get_ids_without_a_shuffle(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_versions_tell_which_coordinate_is_missing(spark):
+    entries = [entry("2025-05-01", 0, "1", "A", "P", "T", "1,5", "", "", lat="40,5", lon=""),
+               entry("2025-05-02", 0, "1", "A", "P", "T", "1,5", "", "", lat="", lon="40,5")]
+    found = TR.station_attr_history(feed_frame(spark, entries)).orderBy("valid_from").collect()
+    assert [(r.lat, r.lon, r.n_drops) for r in found] == [(40.5, None, 1), (None, 40.5, 1)]
+
+
 def test_calendars_span_several_numbers(spark):
     first = dt.date(2025, 1, 1)
     day = lambda n: first + dt.timedelta(n)
