@@ -45,6 +45,13 @@ def test_lines_that_differ_in_one_number_are_told_apart(spark):
     assert {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(docs).collect()} == cut_by_hand(rows)
 
 
+def test_texts_that_many_chunks_share_are_not_sent():
+    entries = np.array([(1, 10, 0)] * 3 + [(2, 20, 0), (2, 21, 0), (2, 21, 0)], suffix_dedup.ENTRY)
+    docs = np.array([7, 5, 9, 4, 3, 8])
+    gone, stays, sent = suffix_dedup.GONE, suffix_dedup.STAYS, suffix_dedup.SENT
+    assert suffix_dedup.run_states(entries, docs, 200).tolist() == [gone, stays, gone, sent, sent, gone]
+
+
 def test_links_join_all_close_fingerprints():
     draw = np.random.default_rng(4)
     centres = draw.integers(0, 2**64, 40, dtype=np.uint64)
