@@ -7,6 +7,7 @@ import pytest
 from fixtures import entry, feed_frame, listing_frame, feed_path, six_station_entries
 from fuelwatch import jobs
 from fuelwatch.operators import markets as MK
+from fuelwatch.operators import quality as Q
 from fuelwatch.operators import stations as S
 from fuelwatch.operators import trends as TR
 from fuelwatch.plans.staging import StagedLoad
@@ -34,6 +35,15 @@ def test_only_repeated_entries_are_compared(feed):
     assert [r.list_pos for r in others.collect()] == [0, 0]
 
 
+def test_numbers_that_lie_together_are_compared_as_words(spark):
+    numbers = lambda *rows: spark.createDataFrame(rows, "id long, day int")
+    assert Q.numbers_are_unique(numbers((-64, 1), (-1, 1), (0, 1), (63, 1), (64, 1)), "id")
+    assert Q.numbers_are_unique(numbers((5, 1), (5, 2), (6, None)), "id", "day")
+    assert not Q.numbers_are_unique(numbers((5, 1), (5, 2)), "id")
+    assert not Q.numbers_are_unique(numbers((5, None), (5, None)), "id", "day")
+    assert not Q.numbers_are_unique(numbers((5, 1), (None, 1)), "id")
+
+
 def test_feed_scan_passes_single_entries_on(spark, feed):
     scan = archive.station_feed_scan(feed, listing_frame(spark, [feed_path(DAY)]))
     assert "LeftAnti" in plan_of(scan) and scan.count() == 6
