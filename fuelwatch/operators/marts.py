@@ -9,6 +9,8 @@ side becomes a broadcast at run time only when its measured size allows.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,7 +147,7 @@ class Marts:
     def facts(self, source_name: str) -> DataFrame:
         return price_facts(self.snapshots, self.products, self.sources, source_name)
 
-    @property
+    @cached_property
     def station_facts(self) -> DataFrame:
         return self.facts(K.STATION_SOURCE)
 

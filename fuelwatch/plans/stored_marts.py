@@ -43,6 +43,8 @@ def refresh_marts(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
         days = changed_days(wh.read("changes").where(F.col("load_id").isin(due)), snapshots)
         snapshots = of_days(snapshots, days)
     marts, made = Marts(sources, products, snapshots), []
+    # Prices are joined with their products once for all marts.
+    marts.station_facts = materialise(spark, wh, marts.station_facts, "refresh-facts", made)
     rewritten = {mart: replace_changed_days(spark, wh, mart, compute(marts), made) for mart, compute in MARTS.items()}
     wh.remove_scratch(made)
     if due:

@@ -6,11 +6,12 @@ import pytest
 
 from fixtures import entry, feed_frame, listing_frame, feed_path, six_station_entries
 from fuelwatch import jobs
-from fuelwatch.operators import markets as MK
+from fuelwatch.operators import markets as MK, marts
 from fuelwatch.operators import quality as Q
 from fuelwatch.operators import stations as S
 from fuelwatch.operators import trends as TR
 from fuelwatch.plans.staging import StagedLoad
+from fuelwatch.plans.stored_marts import refresh_marts
 from fuelwatch.sources import archive
 from fuelwatch.sources.warehouse import Warehouse
 from pyspark.sql import functions as F
@@ -97,3 +98,10 @@ def test_calendars_span_several_numbers(spark):
 
 def test_forecast_reads_prices_that_were_parsed_once(spark, data_dir):
     assert "station_feed" not in plan_of(jobs.station_price_forecast(spark, f"{data_dir}/sf0.001"))
+
+
+def test_stored_marts_join_station_prices_with_products_once(spark, tmp_path, monkeypatch):
+    joined, facts = [], marts.price_facts
+    monkeypatch.setattr(marts, "price_facts", lambda *given: joined.append(given[-1]) or facts(*given))
+    refresh_marts(spark, Warehouse(spark, str(tmp_path)))
+    assert joined.count("fuel_es") == 1
