@@ -105,3 +105,11 @@ def test_stored_marts_join_station_prices_with_products_once(spark, tmp_path, mo
     monkeypatch.setattr(marts, "price_facts", lambda *given: joined.append(given[-1]) or facts(*given))
     refresh_marts(spark, Warehouse(spark, str(tmp_path)))
     assert joined.count("fuel_es") == 1
+
+
+def test_drift_compares_prices_of_stored_days_only(spark):
+    prices = spark.createDataFrame([("fuel_es", "1:g95", dt.date(2026, 7, d), 1.5, None) for d in (1, 2)],
+                                   "source string, external_id string, collected_at date, price_eur double, price_pre_tax_eur double")
+    found = Q.warehouse_drift(prices.where("day(collected_at) = 1"), prices)
+    assert "LeftSemi" in plan_of(found)
+    assert sorted(tuple(r)[2:] for r in found.collect()) == [(0, 0, 0, 1), (1, 0, 0, 0)]
