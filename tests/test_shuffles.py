@@ -100,6 +100,17 @@ def test_forecast_reads_prices_that_were_parsed_once(spark, data_dir):
     assert "station_feed" not in plan_of(jobs.station_price_forecast(spark, f"{data_dir}/sf0.001"))
 
 
+def test_dates_of_prices_are_sent_as_distances(spark, tmp_path):
+    wh, day = Warehouse(spark, str(tmp_path)), dt.date(2026, 7, 19)
+    rows = [(1, 1, day, day, day), (2, 1, day, None, dt.date(2026, 1, 1)), (3, 1, None, day, None)]
+    prices = spark.createDataFrame(rows, "id long, product_id long, collected_at date, drop_date date, period date").selectExpr(
+        "*", "1.5 price_eur", "null price_pre_tax_eur", "true is_available", "1 source_id")
+    assert "datediff" in plan_of(wh._conform("price_snapshots", prices)).split("Exchange", 1)[1]
+    wh.replace_partitions("price_snapshots", prices)
+    found = wh.read("price_snapshots").select("id", "product_id", "collected_at", "drop_date", "period").orderBy("id")
+    assert [tuple(r) for r in found.collect()] == rows
+
+
 def test_stored_marts_join_station_prices_with_products_once(spark, tmp_path, monkeypatch):
     joined, facts = [], marts.price_facts
     monkeypatch.setattr(marts, "price_facts", lambda *given: joined.append(given[-1]) or facts(*given))
