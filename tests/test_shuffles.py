@@ -100,6 +100,12 @@ def test_forecast_reads_prices_that_were_parsed_once(spark, data_dir):
     assert "station_feed" not in plan_of(jobs.station_price_forecast(spark, f"{data_dir}/sf0.001"))
 
 
+def test_few_single_rows_share_a_cell_with_a_repeated_key(spark):
+    rows = spark.range(200_000).union(spark.range(20_000)).toDF("n")
+    single, others = S.split_repeats(rows, ["n"])
+    assert 40_000 <= others.count() < 40_500 and single.count() > 179_500
+
+
 def test_dates_of_prices_are_sent_as_distances(spark, tmp_path):
     wh, day = Warehouse(spark, str(tmp_path)), dt.date(2026, 7, 19)
     rows = [(1, 1, day, day, day), (2, 1, day, None, dt.date(2026, 1, 1)), (3, 1, None, day, None)]
