@@ -4,12 +4,14 @@ import datetime as dt
 
 import pytest
 
-from fixtures import entry, feed_frame, listing_frame, feed_path, six_station_entries
+from fixtures import cells_frame, entry, feed_frame, listing_frame, feed_path, six_station_entries
 from fuelwatch import jobs
 from fuelwatch.operators import markets as MK, marts
+from fuelwatch.operators import merge as MG
 from fuelwatch.operators import quality as Q
 from fuelwatch.operators import stations as S
 from fuelwatch.operators import trends as TR
+from fuelwatch.plans.loads import ArchiveInputs, apply_load
 from fuelwatch.plans.staging import StagedLoad
 from fuelwatch.plans.stored_marts import refresh_marts
 from fuelwatch.sources import archive
@@ -130,3 +132,53 @@ def test_drift_compares_prices_of_stored_days_only(spark):
     found = Q.warehouse_drift(prices.where("day(collected_at) = 1"), prices)
     assert "LeftSemi" in plan_of(found)
     assert sorted(tuple(r)[2:] for r in found.collect()) == [(0, 0, 0, 1), (1, 0, 0, 0)]
+
+
+@pytest.fixture
+def two_stations(spark):
+    """Prices of two stations, and three products: the second station's diesel isn't known."""
+    prices = spark.createDataFrame([(1, "7", dt.date(2026, 7, 19), 1.5, None, 1.4), (1, "7", dt.date(2026, 7, 20), None, None, 1.3),
+                                    (1, "a:b", dt.date(2026, 7, 20), 1.6, None, None)],
+                                   "source_id long, ideess string, drop_date date, price_g95 double, price_g98 double, price_diesel double")
+    products = spark.createDataFrame([(1, 10, "7:g95"), (1, 11, "7:diesel"), (1, 12, "a:b:g95"), (2, 13, "7:g95")],
+                                     "source_id long, id long, external_id string")
+    return prices, products
+
+
+def test_prices_meet_their_products_a_station_at_a_time(two_stations):
+    found = MG.station_snapshots(*two_stations)
+    # Fuels become rows of their own only after the last shuffle.
+    assert "Generate" not in plan_of(found).split("Exchange", 1)[1]
+    assert sorted((r.product_id, r.collected_at.day, r.price_eur) for r in found.collect()) == [
+        (10, 19, 1.5), (11, 19, 1.4), (11, 20, 1.3), (12, 20, 1.6)]
+
+
+def test_a_price_without_a_product_fails(two_stations):
+    prices, products = two_stations
+    with pytest.raises(Exception, match="unknown product key: 7:diesel"):
+        MG.station_snapshots(prices, products.where("id != 11")).collect()
+
+
+def test_staged_prices_are_swapped_in_without_a_shuffle(spark, tmp_path, monkeypatch):
+    written, conform = {}, Warehouse._conform
+
+    def noted(wh, name, df):
+        written[name] = plan_of(out := conform(wh, name, df))
+        return out
+
+    monkeypatch.setattr(Warehouse, "_conform", noted)
+    before, wh = spark.conf.get("spark.sql.files.maxPartitionBytes"), Warehouse(spark, str(tmp_path))
+    apply_load(spark, wh, ArchiveInputs(listing_frame(spark, [feed_path(DAY)]), feed_frame(spark, six_station_entries(DAY)),
+                                        cells_frame(spark, [])))
+    assert "REBALANCE" not in written["price_snapshots"] and "REBALANCE" in written["products"]
+    assert wh.read("price_snapshots").count() == 13 and spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_loads_look_for_repeated_stations_once(spark, tmp_path, monkeypatch):
+    looked, cells = [], S.repeated_cells
+    monkeypatch.setattr(S, "repeated_cells", lambda rows, keys: looked.append(keys) or cells(rows, keys))
+    entries = six_station_entries(DAY)
+    wh = Warehouse(spark, str(tmp_path))
+    found = apply_load(spark, wh, ArchiveInputs(listing_frame(spark, [feed_path(DAY)]), feed_frame(spark, [*entries, entries[0]]),
+                                                cells_frame(spark, [])))
+    assert looked == [S.STATION_KEY] and [r.items_ok for r in found.runs.collect()] == [13]
